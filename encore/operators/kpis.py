@@ -137,18 +137,21 @@ def daily_genre_kpis(enriched: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- per hour
 
 
-def _hour_rollup(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hourly KPIs per ``keys`` in one pipeline with no repeated scan.
+def hour_base(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Level 1 of the hourly KPIs: rows per (keys, user, track, artists)."""
+    return rows.groupBy(*keys, "user_id", "track_id", "artists").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
 
-    Level 1 counts rows per (keys, user, track, artists). Level 2 re-groups
-    that small table by three grouping sets at once, (keys, user),
+def hour_rollup(base: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hourly KPIs per ``keys`` from ``hour_base`` rows, in one pipeline.
+
+    Level 2 re-groups the base by three grouping sets at once, (keys, user),
     (keys, track) and (keys, artists). Level 3 folds each key's rows of the
     three sets into distinct listeners, distinct tracks over plays and the
-    most played artists value.
+    most played artists value. No branch re-reads the plays.
     """
-    base = rows.groupBy(*keys, "user_id", "track_id", "artists").agg(
-        F.count(F.lit(1)).alias("n")
-    )
     sets = (
         base.groupingSets(
             [[*keys, "user_id"], [*keys, "track_id"], [*keys, "artists"]],
@@ -193,7 +196,7 @@ def _hour_rollup(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _hourly(enriched: DataFrame, keys: Sequence[str]) -> DataFrame:
     rows = with_play_time(enriched).where(F.col("hour").isNotNull())
-    return _hour_rollup(rows, keys)
+    return hour_rollup(hour_base(rows, keys), keys)
 
 
 def hourly_kpis(enriched: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ The same parsing also runs over a table of objects (path, content), such as
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,20 +55,32 @@ def _relative(path: Column, root: str) -> Column:
     )
 
 
+MANIFEST_SCHEMA = "path STRING, length BIGINT, modification_time TIMESTAMP"
+
+
 def landing_manifest(spark: SparkSession, bucket: str) -> DataFrame:
     """Every object under the bucket, at any depth: path relative to the
-    bucket, byte length and modification time. Content is never read."""
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(bucket)
-        .select("path", "length", "modificationTime")
-    )
-    return listing.select(
-        _relative(F.col("path"), bucket).alias("path"),
-        F.col("length").alias("length"),
-        F.col("modificationTime").alias("modification_time"),
-    )
+    bucket, byte length and modification time. Content is never read.
+
+    Spark's file sources skip empty files and names starting with ``_`` or
+    ``.``, but markers and empty uploads are objects too, so the listing goes
+    through the bucket's Hadoop file system, as Spark's own file index does.
+    Only file metadata reaches the driver.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(bucket)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    base = fs.makeQualified(root).toUri().getPath().rstrip("/")
+    rows = []
+    listing = fs.listFiles(root, True)
+    while listing.hasNext():
+        status = listing.next()
+        full = status.getPath().toUri().getPath()
+        rel = full[len(base) + 1:] if full.startswith(base + "/") else full
+        rows.append(
+            (rel, int(status.getLen()), datetime.fromtimestamp(status.getModificationTime() / 1000, timezone.utc))
+        )
+    return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 
 def clean_header(raw: Column) -> Column:
@@ -89,9 +102,14 @@ def _missing_to_null(value: Column) -> Column:
 
 
 def parse_fields(text: Column) -> Column:
-    """The unquoted fields of one CSV line, as an array of MAX_FIELDS strings."""
+    """The unquoted fields of one CSV line, as an array of strings.
+
+    Lines without a quote character are split on commas; only quoted lines
+    go through the CSV parser, which reads up to MAX_FIELDS fields.
+    """
     parsed = F.from_csv(text, _FIELDS_SCHEMA, _CSV_OPTIONS)
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_FIELDS)])
+    quoted = F.array(*[parsed[f"c{i}"] for i in range(MAX_FIELDS)])
+    return F.when(F.instr(text, '"') > 0, quoted).otherwise(F.split(text, ",", -1))
 
 
 def bind_by_header(lines: DataFrame, columns: Sequence[str] = PLAY_FILE_COLUMNS) -> DataFrame:
@@ -157,32 +175,55 @@ def file_lines(
         empty_files = spark.createDataFrame([], "path STRING, header STRING")
         empty_lines = spark.createDataFrame([], "path STRING, header STRING, text STRING")
         return empty_files, empty_lines
-    raw = (
-        spark.read.format("text")
-        .load([f"{root}/{p}" for p in rel_paths])
-        .select(
-            _relative(F.col("_metadata.file_path"), bucket).alias("path"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("line_index"),
-            F.col("value").alias("text"),
-        )
-    )
+    raw = read_raw_lines(spark, [f"{root}/{p}" for p in rel_paths], bucket)
+    files_with_header, lines = attach_headers(raw, broadcast=len(rel_paths) <= BROADCAST_FILE_LIMIT)
+    files = play.select("path").join(files_with_header, "path", "left")
+    return files, lines
+
+
+def raw_line_columns(bucket: str) -> list[Column]:
+    """Columns of a text scan that ``attach_headers`` needs: relative path,
+    start of the file block and the line text."""
+    return [
+        _relative(F.col("_metadata.file_path"), bucket).alias("path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("text"),
+    ]
+
+
+def read_raw_lines(spark: SparkSession, paths: Sequence[str], bucket: str) -> DataFrame:
+    """Text lines of the given files with path and block start."""
+    return spark.read.format("text").load(list(paths)).select(*raw_line_columns(bucket))
+
+
+def attach_headers(raw: DataFrame, broadcast: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Split raw lines (path, block_start, text) of CSV files into
+    ``(files, lines)``: each file's header, and its data lines with it.
+
+    Lines get an id that grows with their place in the partition; a file's
+    header is the line with the smallest id among those of its first block.
+    ``broadcast`` ships the one-row-per-file header table to every task;
+    pass False when the number of files is not known to be small.
+    """
+    indexed = raw.withColumn("line_index", F.monotonically_increasing_id())
     firsts = (
-        raw.where(F.col("block_start") == 0)
+        indexed.where(F.col("block_start") == 0)
         .groupBy("path")
         .agg(F.min(F.struct("line_index", "text")).alias("first"))
-        .select("path", F.col("first.line_index").alias("header_index"), F.col("first.text").alias("header"))
+        .select(
+            "path",
+            F.col("first.line_index").alias("header_index"),
+            _strip_line_end(F.col("first.text")).alias("header"),
+        )
     )
-    if len(rel_paths) <= BROADCAST_FILE_LIMIT:
-        firsts = F.broadcast(firsts)
+    side = F.broadcast(firsts) if broadcast else firsts
     lines = (
-        raw.join(firsts, "path", "left")
+        indexed.join(side, "path", "left")
         .where(F.col("header_index").isNull() | (F.col("line_index") != F.col("header_index")))
         .select("path", "header", _strip_line_end(F.col("text")).alias("text"))
         .where(F.col("text") != "")
     )
-    files = play.select("path").join(firsts.select("path", "header"), "path", "left")
-    return files, lines
+    return firsts.select("path", F.when(F.col("header") != "", F.col("header")).alias("header")), lines
 
 
 def scan_play_files(spark: SparkSession, bucket: str, select: Column | None = None) -> DataFrame:
