@@ -29,36 +29,23 @@ def strip_space(col: Column) -> Column:
     return F.trim(col, F.lit(WHITE_SPACE))
 
 
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
 def parse_listen_time(col: Column | str) -> Column:
     """Parse play time text into a TIMESTAMP_NTZ, or NULL when it is not valid.
 
-    One regular-expression test checks the layout. The local part is then
-    read by Spark's own timestamp cast, which rejects dates and times that do
-    not exist (June 31, hour 24, second 60), and a zone suffix shifts the
-    value to UTC. No time zone setting of the session is involved.
+    One regular-expression test checks the layout. Text without a zone then gets ``Z``
+    appended, so Spark's own timestamp cast reads every value as an instant,
+    applying any stated offset and rejecting dates and times that do not
+    exist (June 31, hour 24, second 60). The instant is written back as its
+    UTC wall-clock time. No time zone setting of the session is involved.
     """
     text = strip_space(F.col(col) if isinstance(col, str) else col)
-    length = F.length(text)
-    zone = F.right(text, F.lit(6))
-    has_offset = (length >= 25) & F.left(zone, F.lit(1)).isin("+", "-")
-    has_z = text.endswith("Z")
-    local_text = (
-        F.when(has_z, F.left(text, length - 1))
-        .when(has_offset, F.left(text, length - 6))
-        .otherwise(text)
-    )
-    local = local_text.try_cast("timestamp_ntz")
-    sign = F.when(F.left(zone, F.lit(1)) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_minutes = F.when(
-        has_offset,
-        sign
-        * (
-            F.substring(zone, 2, 2).try_cast("int") * 60
-            + F.substring(zone, 5, 2).try_cast("int")
-        ),
-    ).otherwise(F.lit(0))
-    shifted = local - F.make_dt_interval(F.lit(0), F.lit(0), offset_minutes, F.lit(0))
-    return F.when(text.rlike(TIME_PATTERN), shifted).cast("timestamp_ntz")
+    zoned = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    instant = F.when(zoned, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")
+    wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch_ntz())
+    return F.when(text.rlike(TIME_PATTERN), wall_clock).cast("timestamp_ntz")
 
 
 def listen_hour(ts: Column | str) -> Column:

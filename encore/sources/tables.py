@@ -7,6 +7,7 @@ prunes the columns a query does not use and pushes its filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore import schemas
 
@@ -20,6 +21,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that is read in fewer splits than the session has cores.
+
+    A large fact table arrives in many files and splits, and is returned
+    unchanged. A table stored as one unsplittable block (a single Parquet row
+    group, say) would otherwise run all per-row work, such as time parsing
+    and joins, in one task; it is redistributed round-robin over the cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores).observe("spread_rows", F.count(F.lit(1)).alias("rows"))
+    return df
+
+
 def read_songs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "songs")
 
@@ -29,7 +44,8 @@ def read_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_streams(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "streams")
+    """Plays, spread over the cores when stored in fewer splits than cores."""
+    return spread(read_table(spark, folder, "streams"))
 
 
 def read_landing_files(spark: SparkSession, folder: str) -> DataFrame:
