@@ -34,7 +34,9 @@ class RunPaths:
 def kpi_rows(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
     """The KPI warehouse rows for a set of plays: genre rows, then hourly rows."""
     enriched = enrich.enriched_plays(plays, songs, users)
-    return warehouse.kpi_metrics(kpis.genre_kpis(enriched), kpis.hourly_kpis(enriched))
+    return warehouse.kpi_metrics(
+        kpis.genre_kpis_from_plays(plays, songs, users), kpis.hourly_kpis(enriched)
+    )
 
 
 def inputs_ready(spark: SparkSession, bucket: str, songs: DataFrame, users: DataFrame) -> bool:

@@ -72,12 +72,12 @@ def append_kpi_rows(rows: DataFrame, path: str) -> None:
 
 def genre_kpi_append_job(spark: SparkSession, folder: str) -> DataFrame:
     """Create an empty KPI table, append the genre rows, return the table."""
-    enriched = enrich.enriched_plays(
+    genre = kpis.genre_kpis_from_plays(
         t.read_streams(spark, folder), t.read_songs(spark, folder), t.read_users(spark, folder)
     )
     target = run_folder(spark, "kpi_metrics")
     create_kpi_table(spark, target)
-    append_kpi_rows(warehouse.genre_kpi_rows(kpis.genre_kpis(enriched)), target)
+    append_kpi_rows(warehouse.genre_kpi_rows(genre), target)
     return spark.read.schema(schemas.KPI_METRICS).parquet(target)
 
 
@@ -146,8 +146,7 @@ def daily_genre_kpis_by_file_date(plays: DataFrame, songs: DataFrame, users: Dat
     dated = plays.withColumn("run_date", file_date("source_file")).where(
         F.col("run_date").isNotNull()
     )
-    enriched = enrich.enriched_plays(dated, songs, users)
-    base = kpis.genre_track_base(enriched, ["run_date", "track_genre"])
+    base = kpis.genre_base_from_plays(dated, songs, users, ["run_date"])
     return kpis.genre_rollup(base, ["run_date", "track_genre"]).select(
         "run_date",
         "track_genre",

@@ -44,9 +44,15 @@ def _enriched(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ KPIs
 
 
+def _genre_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.genre_kpis_from_plays(
+        t.read_streams(spark, folder), t.read_songs(spark, folder), t.read_users(spark, folder)
+    )
+
+
 def genre_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Per genre: plays, mean duration, summed popularity, most played track."""
-    return kpis.genre_kpis(_enriched(spark, folder))
+    return _genre_kpis(spark, folder)
 
 
 def listen_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +68,12 @@ def popularity_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def most_popular_track(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.most_popular_track(_enriched(spark, folder))
+    base = kpis.genre_base_from_plays(
+        t.read_streams(spark, folder), t.read_songs(spark, folder), t.read_users(spark, folder)
+    )
+    return kpis.genre_rollup(base, ["track_genre"]).select(
+        "track_genre", "most_popular_track", F.col("most_popular_count").alias("play_count")
+    )
 
 
 def hourly_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +98,9 @@ def genre_hour_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_genre_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.daily_genre_kpis(_enriched(spark, folder))
+    return kpis.daily_genre_kpis_from_plays(
+        t.read_streams(spark, folder), t.read_songs(spark, folder), t.read_users(spark, folder)
+    )
 
 
 def daily_hourly_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,7 +208,7 @@ def union_by_name(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def genre_kpi_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse.genre_kpi_rows(kpis.genre_kpis(_enriched(spark, folder)))
+    return warehouse.genre_kpi_rows(_genre_kpis(spark, folder))
 
 
 def hourly_kpi_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,8 +216,7 @@ def hourly_kpi_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    enriched = _enriched(spark, folder)
-    return warehouse.kpi_metrics(kpis.genre_kpis(enriched), kpis.hourly_kpis(enriched))
+    return warehouse.kpi_metrics(_genre_kpis(spark, folder), kpis.hourly_kpis(_enriched(spark, folder)))
 
 
 # ------------------------------------------------------------------ profiling

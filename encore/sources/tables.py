@@ -6,6 +6,8 @@ prunes the columns a query does not use and pushes its filters into the scan.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df
 
 
+_SPREAD_IDS = itertools.count()
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a table that is read in fewer splits than the session has cores.
 
@@ -31,7 +36,11 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores).observe("spread_rows", F.count(F.lit(1)).alias("rows"))
+        # The row-count metric also stops Catalyst from pushing filters below
+        # the exchange, which would put per-row work back into the few read
+        # tasks. Metric names must be unique within a plan.
+        name = f"spread_rows_{next(_SPREAD_IDS)}"
+        return df.repartition(cores).observe(name, F.count(F.lit(1)).alias("rows"))
     return df
 
 
