@@ -278,8 +278,17 @@ def play_files_profile(files: DataFrame, lines: DataFrame) -> DataFrame:
         missing_aggs.append(
             F.count_if(F.coalesce(value, F.lit("")).isin(list(MISSING_FIELDS))).alias(f"m_{name}")
         )
-    # Lines that repeat: per (file, field list) group, its size minus one.
-    distinct_lines = staged.groupBy("path", "names", "fields").agg(
+    # Lines that repeat: per (file, unquoted fields) group, its size minus
+    # one. The key joins the fields with a separator that cannot occur in
+    # them, empty and absent trailing fields alike, so a quoted and an
+    # unquoted spelling of the same line compare equal.
+    key = F.regexp_replace(
+        F.array_join(F.transform("fields", lambda x: F.coalesce(x, F.lit(""))), "\u0001"),
+        "\u0001+$",
+        "",
+    )
+    staged = staged.withColumn("line_key", key)
+    distinct_lines = staged.groupBy("path", "names", "line_key").agg(
         F.count(F.lit(1)).alias("n"), *missing_aggs
     )
     per_file = distinct_lines.groupBy("path").agg(

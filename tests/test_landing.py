@@ -125,3 +125,12 @@ def test_play_files_profile(objects):
     assert got["landing/plays/2024-06-04/plays-000-header-only.csv"] == ("user_id,track_id,listen_time", 0, 0, 0, 0, 0)
     assert "landing/plays/notes-000.txt" not in got
     assert "archive/landing/plays/2024-05-31/plays-000-000.csv" not in got
+
+
+def test_repeated_lines_compare_unquoted_fields(spark):
+    # Made-up file: the same play spelled with and without quotes, and once more
+    # with an empty trailing field.
+    content = 'user_id,track_id,listen_time\n1,t1,2024-06-01 10:00:00\n"1","t1","2024-06-01 10:00:00"\n2,t2,\n"2","t2",""\n'
+    objects = spark.createDataFrame([("landing/plays/2024-06-01/p.csv", content)], "path STRING, content STRING")
+    row = landing.play_files_profile(*landing.object_lines(objects)).first()
+    assert (row.row_count, row.repeated_rows, row.missing_listen_time) == (4, 2, 2)
