@@ -215,6 +215,59 @@ def hour_base(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def hour_base_from_plays(
+    plays: DataFrame, songs: DataFrame, users: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """The rows of ``hour_base`` computed without building enriched plays.
+
+    ``keys`` are columns of ``plays`` (hour of day, date, ...); rows with a
+    NULL key are left out. Plays meet the users through per-user row counts
+    and are summed per (keys, user, track) with map-side partial aggregation;
+    only then do they meet the catalogue, as per-(track, artists) row counts.
+    The row count per (keys, user, track, artists) equals that of the
+    enriched rows, fan-out included.
+    """
+    present = F.col("track_id").isNotNull() & F.col("user_id").isNotNull()
+    for key in keys:
+        present = present & F.col(key).isNotNull()
+    weighted = (
+        plays.where(present)
+        .join(user_multiplicity(users), "user_id", "inner")
+        .groupBy(*keys, "user_id", "track_id")
+        .agg(F.sum("user_rows").alias("w"))
+    )
+    artists = (
+        songs.where(F.col("track_id").isNotNull())
+        .groupBy("track_id", "artists")
+        .agg(F.count(F.lit(1)).alias("song_rows"))
+    )
+    return weighted.join(artists, "track_id", "inner").select(
+        *keys, "user_id", "track_id", "artists", (F.col("w") * F.col("song_rows")).alias("n")
+    )
+
+
+def hourly_kpis_from_plays(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
+    """``hourly_kpis`` over the enriched plays of plays, songs and users,
+    planned without building enriched rows. Ordered by hour."""
+    timed = plays.withColumn("hour", listen_hour(parse_listen_time("listen_time")).cast("int"))
+    base = hour_base_from_plays(timed, songs, users, ["hour"])
+    return hour_rollup(base, ["hour"]).select(
+        "hour", "unique_listeners", "top_artists", "track_diversity_index"
+    ).orderBy("hour")
+
+
+def daily_hourly_kpis_from_plays(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
+    """``daily_hourly_kpis`` planned without building enriched rows."""
+    ts = parse_listen_time("listen_time")
+    timed = plays.withColumn("listen_date", listen_date(ts)).withColumn(
+        "hour", listen_hour(ts).cast("int")
+    )
+    base = hour_base_from_plays(timed, songs, users, ["listen_date", "hour"])
+    return hour_rollup(base, ["listen_date", "hour"]).select(
+        "listen_date", "hour", "unique_listeners", "top_artists", "track_diversity_index"
+    )
+
+
 def hour_rollup(base: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hourly KPIs per ``keys`` from ``hour_base`` rows, in one pipeline.
 

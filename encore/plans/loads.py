@@ -83,12 +83,12 @@ def genre_kpi_append_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_kpi_append_job(spark: SparkSession, folder: str) -> DataFrame:
     """Create an empty KPI table, append the hourly rows, return the table."""
-    enriched = enrich.enriched_plays(
+    hourly = kpis.hourly_kpis_from_plays(
         t.read_streams(spark, folder), t.read_songs(spark, folder), t.read_users(spark, folder)
     )
     target = run_folder(spark, "kpi_metrics")
     create_kpi_table(spark, target)
-    append_kpi_rows(warehouse.hourly_kpi_rows(kpis.hourly_kpis(enriched)), target)
+    append_kpi_rows(warehouse.hourly_kpi_rows(hourly), target)
     return spark.read.schema(schemas.KPI_METRICS).parquet(target)
 
 

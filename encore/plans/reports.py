@@ -76,9 +76,15 @@ def most_popular_track(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _hourly_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.hourly_kpis_from_plays(
+        t.read_streams(spark, folder), t.read_songs(spark, folder), t.read_users(spark, folder)
+    )
+
+
 def hourly_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Per hour of day: distinct listeners, top artists value, track diversity."""
-    return kpis.hourly_kpis(_enriched(spark, folder))
+    return _hourly_kpis(spark, folder)
 
 
 def unique_listeners(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +110,9 @@ def daily_genre_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_hourly_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.daily_hourly_kpis(_enriched(spark, folder))
+    return kpis.daily_hourly_kpis_from_plays(
+        t.read_streams(spark, folder), t.read_songs(spark, folder), t.read_users(spark, folder)
+    )
 
 
 def country_genre_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,11 +220,11 @@ def genre_kpi_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_kpi_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse.hourly_kpi_rows(kpis.hourly_kpis(_enriched(spark, folder)))
+    return warehouse.hourly_kpi_rows(_hourly_kpis(spark, folder))
 
 
 def kpi_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse.kpi_metrics(_genre_kpis(spark, folder), kpis.hourly_kpis(_enriched(spark, folder)))
+    return warehouse.kpi_metrics(_genre_kpis(spark, folder), _hourly_kpis(spark, folder))
 
 
 # ------------------------------------------------------------------ profiling
