@@ -27,12 +27,22 @@ def _null(name: str) -> Column:
     return F.lit(None).cast(KPI_METRICS[name].dataType).alias(name)
 
 
-def genre_kpi_rows(genre_kpis: DataFrame) -> DataFrame:
-    """Genre KPIs as warehouse rows tagged ``genre``; the duration stays in ms."""
+def genre_kpi_rows(genre_kpis: DataFrame, duration_unit: str = "ms") -> DataFrame:
+    """Genre KPIs as warehouse rows tagged ``genre``.
+
+    The warehouse column is named avg_track_duration_sec, but the loaded
+    value has always been the mean in milliseconds; that stays the default.
+    ``duration_unit="s"`` stores seconds instead.
+    """
+    if duration_unit not in ("ms", "s"):
+        raise ValueError("duration_unit is 'ms' or 's'")
+    duration = F.col("average_track_duration").cast("double")
+    if duration_unit == "s":
+        duration = duration / 1000.0
     return genre_kpis.select(
         F.col("track_genre").cast("string").alias("track_genre"),
         checked_int(F.col("listen_count"), "listen_count").alias("listen_count"),
-        F.col("average_track_duration").cast("double").alias("avg_track_duration_sec"),
+        duration.alias("avg_track_duration_sec"),
         F.col("popularity_index").cast("double").alias("popularity_index"),
         F.col("most_popular_track").cast("string").alias("most_popular_track"),
         _null("stream_hour"),
@@ -59,9 +69,9 @@ def hourly_kpi_rows(hourly_kpis: DataFrame) -> DataFrame:
     )
 
 
-def kpi_metrics(genre_kpis: DataFrame, hourly_kpis: DataFrame) -> DataFrame:
+def kpi_metrics(genre_kpis: DataFrame, hourly_kpis: DataFrame, duration_unit: str = "ms") -> DataFrame:
     """One run's warehouse content: genre rows followed by hourly rows."""
-    return genre_kpi_rows(genre_kpis).unionByName(hourly_kpi_rows(hourly_kpis))
+    return genre_kpi_rows(genre_kpis, duration_unit).unionByName(hourly_kpi_rows(hourly_kpis))
 
 
 def union_by_name(*frames: DataFrame) -> DataFrame:

@@ -70,6 +70,14 @@ def append_kpi_rows(rows: DataFrame, path: str) -> None:
     sink.append_table(rows.select(*schemas.KPI_METRICS.fieldNames()), path)
 
 
+def load_kpi_rows(rows: DataFrame, path: str, run_id: str) -> None:
+    """Load one run's KPI rows into partition ``run_id`` of a table, replacing
+    that partition if the run is loaded again and leaving other runs alone,
+    so a retried run does not repeat its rows."""
+    keyed = rows.select(*schemas.KPI_METRICS.fieldNames()).withColumn("run_id", F.lit(run_id))
+    sink.overwrite_partitions(keyed, path, "run_id")
+
+
 def genre_kpi_append_job(spark: SparkSession, folder: str) -> DataFrame:
     """Create an empty KPI table, append the genre rows, return the table."""
     genre = kpis.genre_kpis_from_plays(

@@ -153,3 +153,20 @@ def test_payload_checks(spark):
     assert got[6] == (200, True, 0, 0, True)
     assert got[7] == (200, True, 3, 1, False)
     assert got[8] == (200, True, None, 1, False)
+
+
+def test_kpi_load_with_a_run_id_is_idempotent(spark):
+    path = fresh("kpis")
+    row = spark.createDataFrame([("pop", 1, 2000.0, 3.0, "t1", None, None, None, None, "genre")], schemas.KPI_METRICS)
+    loads.load_kpi_rows(row, path, "2024-06-01")
+    loads.load_kpi_rows(row, path, "2024-06-01")
+    loads.load_kpi_rows(row, path, "2024-06-02")
+    assert sorted(str(r.run_id) for r in spark.read.parquet(path).collect()) == ["2024-06-01", "2024-06-02"]
+
+
+def test_duration_can_be_stored_in_seconds(spark):
+    from encore.operators import warehouse
+
+    genre = spark.createDataFrame([("pop", 1, 2500.0, 3, "t1")], "track_genre STRING, listen_count BIGINT, average_track_duration DOUBLE, popularity_index BIGINT, most_popular_track STRING")
+    assert warehouse.genre_kpi_rows(genre).first().avg_track_duration_sec == 2500.0
+    assert warehouse.genre_kpi_rows(genre, "s").first().avg_track_duration_sec == 2.5

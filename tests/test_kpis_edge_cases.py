@@ -146,3 +146,15 @@ def test_no_python_udf_or_cartesian_product_in_kpi_plans(enriched):
         plan = buffer.getvalue()
         assert "CartesianProduct" not in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_clashing_columns_get_suffixes_and_null_safe_matching_is_optional(spark):
+    # Made-up rows: both sides carry a column named note, and one play and one
+    # catalogue row have no track id.
+    plays = spark.createDataFrame([(1, "t1", "p"), (2, None, "q")], "user_id BIGINT, track_id STRING, note STRING")
+    songs = spark.createDataFrame([("t1", "s"), (None, "n")], "track_id STRING, note STRING")
+    joined = enrich.plays_with_songs(plays, songs)
+    assert joined.columns == ["user_id", "track_id", "note_x", "note_y"]
+    assert [tuple(r) for r in joined.collect()] == [(1, "t1", "p", "s")]
+    both = sorted(tuple(r) for r in enrich.plays_with_songs(plays, songs, null_safe=True).collect())
+    assert both == [(1, "t1", "p", "s"), (2, None, "q", "n")]
