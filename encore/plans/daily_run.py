@@ -59,17 +59,17 @@ def daily_kpi_run(
     if not inputs_ready(spark, bucket, songs, users):
         return empty
     create_kpi_table(spark, paths.kpi_table)
-    staged = f"{paths.checkpoint}/runs"
+    staged_plays, staged = f"{paths.checkpoint}/plays", f"{paths.checkpoint}/runs"
     loaded: list[int] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Stage the run's rows once, then append the staged copy, so the
-        # KPIs are computed a single time per run.
-        plays = parse_batch(batch).persist()
-        try:
-            write_partition(kpi_rows(plays, songs, users), staged, batch_id, "run_id")
-        finally:
-            plays.unpersist()
+        # The parsed plays and the run's KPI rows are written once to shared
+        # storage and read back: both KPI tables read the same plays, the
+        # append reads the same rows, and a lost executor costs a re-read
+        # rather than a re-parse of the run.
+        write_partition(parse_batch(batch), staged_plays, batch_id, "run_id")
+        plays = spark.read.parquet(f"{staged_plays}/run_id={batch_id}")
+        write_partition(kpi_rows(plays, songs, users), staged, batch_id, "run_id")
         append_kpi_rows(spark.read.parquet(f"{staged}/run_id={batch_id}"), paths.kpi_table)
         loaded.append(batch_id)
 
@@ -93,12 +93,12 @@ def incremental_kpi_load(
     """Keep loading KPI rows for each batch of newly arrived play files,
     keyed by batch id (a replayed batch replaces its own rows)."""
 
+    staged_plays = f"{checkpoint_path}/plays"
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        plays = parse_batch(batch).persist()
-        try:
-            write_partition(kpi_rows(plays, songs, users), table_path, batch_id)
-        finally:
-            plays.unpersist()
+        write_partition(parse_batch(batch), staged_plays, batch_id, "run_id")
+        plays = spark.read.parquet(f"{staged_plays}/run_id={batch_id}")
+        write_partition(kpi_rows(plays, songs, users), table_path, batch_id)
 
     lines = play_line_stream(spark, bucket, max_files_per_trigger=files_per_batch)
-    start_batches(lines, handle, checkpoint_path).awaitTermination()
+    start_batches(lines, handle, f"{checkpoint_path}/source").awaitTermination()

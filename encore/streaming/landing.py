@@ -70,18 +70,10 @@ def start_batches(
 ) -> StreamingQuery:
     """Run ``handle(batch, batch_id)`` on every micro-batch of raw lines.
 
-    The batch is persisted while it is handled, because header binding reads
-    it twice and the two reads must see the same line ids.
+    A batch is a fixed list of files, so reading it twice (header binding
+    does) splits it the same way and gives every line the same id.
     """
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        cached = batch.persist()
-        try:
-            handle(cached, batch_id)
-        finally:
-            cached.unpersist()
-
-    writer = lines.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_path)
+    writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
