@@ -61,50 +61,6 @@ def genre_rollup(base: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def user_multiplicity(users: DataFrame) -> DataFrame:
-    """User rows per non-NULL user id: how many enriched rows each play of
-    that user becomes."""
-    return (
-        users.where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("user_rows"))
-    )
-
-
-def genre_base_from_plays(
-    plays: DataFrame, songs: DataFrame, users: DataFrame, keys: Sequence[str] = ()
-) -> DataFrame:
-    """The per-(keys, genre, track) sums of ``genre_track_base`` computed
-    without building enriched plays.
-
-    Plays only meet the users through a per-user row count and only meet the
-    catalogue through a per-track weight: plays are joined to user
-    multiplicities (a dimension-sized table) and summed per (keys, track)
-    with map-side partial aggregation, so the hot track collapses before the
-    shuffle; the small per-track weights then meet the catalogue rows. The
-    raw plays are shuffled at most once (by user), and not at all when the
-    user counts are small enough to broadcast. Sums are exactly those of the
-    enriched rows, fan-out from repeated catalogue and user rows included.
-    ``keys`` are extra grouping columns of ``plays``, such as a date.
-    """
-    weights = (
-        plays.where(F.col("track_id").isNotNull() & F.col("user_id").isNotNull())
-        .join(user_multiplicity(users), "user_id", "inner")
-        .groupBy(*keys, "track_id")
-        .agg(F.sum("user_rows").alias("w"))
-    )
-    catalogue = songs.where(F.col("track_id").isNotNull() & F.col("track_genre").isNotNull())
-    rows = catalogue.join(weights, "track_id", "inner")
-    w = F.col("w")
-    return rows.groupBy(*keys, "track_genre", "track_id").agg(
-        F.sum(w).alias("n"),
-        F.coalesce(F.sum(F.when(F.col("id").isNotNull(), w)), F.lit(0)).alias("n_id"),
-        F.sum(w * F.col("duration_ms")).alias("dur_sum"),
-        F.coalesce(F.sum(F.when(F.col("duration_ms").isNotNull(), w)), F.lit(0)).alias("dur_n"),
-        F.sum(w * F.col("popularity")).alias("pop_sum"),
-    )
-
-
 GENRE_KPI_COLUMNS = (
     "track_genre",
     "listen_count",
@@ -114,13 +70,6 @@ GENRE_KPI_COLUMNS = (
 )
 
 
-def genre_kpis_from_plays(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
-    """``genre_kpis`` over the enriched plays of plays, songs and users,
-    planned so that no enriched row is ever built. Ordered by genre."""
-    base = genre_base_from_plays(plays, songs, users)
-    return genre_rollup(base, ["track_genre"]).select(*GENRE_KPI_COLUMNS).orderBy("track_genre")
-
-
 def genre_kpis(enriched: DataFrame) -> DataFrame:
     """Per genre: plays with a catalogue id, mean duration (ms, weighted by
     plays), summed popularity (0 when all NULL) and the most played track
@@ -180,17 +129,6 @@ def most_popular_track(enriched: DataFrame) -> DataFrame:
     )
 
 
-def daily_genre_kpis_from_plays(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
-    """``daily_genre_kpis`` planned without building enriched plays."""
-    dated = plays.withColumn("listen_date", listen_date(parse_listen_time("listen_time"))).where(
-        F.col("listen_date").isNotNull()
-    )
-    base = genre_base_from_plays(dated, songs, users, ["listen_date"])
-    return genre_rollup(base, ["listen_date", "track_genre"]).select(
-        "listen_date", *GENRE_KPI_COLUMNS
-    )
-
-
 def daily_genre_kpis(enriched: DataFrame) -> DataFrame:
     """Genre KPIs per calendar day of play; unparsed times are left out."""
     rows = with_play_time(enriched).where(F.col("listen_date").isNotNull())
@@ -215,59 +153,6 @@ def hour_base(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def hour_base_from_plays(
-    plays: DataFrame, songs: DataFrame, users: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """The rows of ``hour_base`` computed without building enriched plays.
-
-    ``keys`` are columns of ``plays`` (hour of day, date, ...); rows with a
-    NULL key are left out. Plays meet the users through per-user row counts
-    and are summed per (keys, user, track) with map-side partial aggregation;
-    only then do they meet the catalogue, as per-(track, artists) row counts.
-    The row count per (keys, user, track, artists) equals that of the
-    enriched rows, fan-out included.
-    """
-    present = F.col("track_id").isNotNull() & F.col("user_id").isNotNull()
-    for key in keys:
-        present = present & F.col(key).isNotNull()
-    weighted = (
-        plays.where(present)
-        .join(user_multiplicity(users), "user_id", "inner")
-        .groupBy(*keys, "user_id", "track_id")
-        .agg(F.sum("user_rows").alias("w"))
-    )
-    artists = (
-        songs.where(F.col("track_id").isNotNull())
-        .groupBy("track_id", "artists")
-        .agg(F.count(F.lit(1)).alias("song_rows"))
-    )
-    return weighted.join(artists, "track_id", "inner").select(
-        *keys, "user_id", "track_id", "artists", (F.col("w") * F.col("song_rows")).alias("n")
-    )
-
-
-def hourly_kpis_from_plays(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
-    """``hourly_kpis`` over the enriched plays of plays, songs and users,
-    planned without building enriched rows. Ordered by hour."""
-    timed = plays.withColumn("hour", listen_hour(parse_listen_time("listen_time")).cast("int"))
-    base = hour_base_from_plays(timed, songs, users, ["hour"])
-    return hour_rollup(base, ["hour"]).select(
-        "hour", "unique_listeners", "top_artists", "track_diversity_index"
-    ).orderBy("hour")
-
-
-def daily_hourly_kpis_from_plays(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
-    """``daily_hourly_kpis`` planned without building enriched rows."""
-    ts = parse_listen_time("listen_time")
-    timed = plays.withColumn("listen_date", listen_date(ts)).withColumn(
-        "hour", listen_hour(ts).cast("int")
-    )
-    base = hour_base_from_plays(timed, songs, users, ["listen_date", "hour"])
-    return hour_rollup(base, ["listen_date", "hour"]).select(
-        "listen_date", "hour", "unique_listeners", "top_artists", "track_diversity_index"
-    )
-
-
 def hour_rollup(base: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hourly KPIs per ``keys`` from ``hour_base`` rows, in one pipeline.
 

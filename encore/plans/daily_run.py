@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.functions.paths import is_play_file
-from encore.operators import kpis, profile, warehouse
+from encore.operators import profile, warehouse, weighted
 from encore.plans.loads import append_kpi_rows, create_kpi_table
 from encore.sources.landing import landing_manifest
 from encore.streaming.landing import parse_batch, play_line_stream, start_batches, write_partition
@@ -34,8 +34,7 @@ class RunPaths:
 def kpi_rows(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
     """The KPI warehouse rows for a set of plays: genre rows, then hourly rows."""
     return warehouse.kpi_metrics(
-        kpis.genre_kpis_from_plays(plays, songs, users),
-        kpis.hourly_kpis_from_plays(plays, songs, users),
+        weighted.genre_kpis(plays, songs, users), weighted.hourly_kpis(plays, songs, users)
     )
 
 

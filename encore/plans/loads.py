@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.functions.paths import file_date
-from encore.operators import cleaning, enrich, kpis, profile, warehouse
+from encore.operators import cleaning, enrich, profile, warehouse, weighted
 from encore.session import run_folder
 from encore.sinks import files as sink
 from encore.sources import tables as t
@@ -80,7 +80,7 @@ def load_kpi_rows(rows: DataFrame, path: str, run_id: str) -> None:
 
 def genre_kpi_append_job(spark: SparkSession, folder: str) -> DataFrame:
     """Create an empty KPI table, append the genre rows, return the table."""
-    genre = kpis.genre_kpis_from_plays(
+    genre = weighted.genre_kpis(
         t.read_streams(spark, folder), t.read_songs(spark, folder), t.read_users(spark, folder)
     )
     target = run_folder(spark, "kpi_metrics")
@@ -91,7 +91,7 @@ def genre_kpi_append_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_kpi_append_job(spark: SparkSession, folder: str) -> DataFrame:
     """Create an empty KPI table, append the hourly rows, return the table."""
-    hourly = kpis.hourly_kpis_from_plays(
+    hourly = weighted.hourly_kpis(
         t.read_streams(spark, folder), t.read_songs(spark, folder), t.read_users(spark, folder)
     )
     target = run_folder(spark, "kpi_metrics")
@@ -154,15 +154,7 @@ def daily_genre_kpis_by_file_date(plays: DataFrame, songs: DataFrame, users: Dat
     dated = plays.withColumn("run_date", file_date("source_file")).where(
         F.col("run_date").isNotNull()
     )
-    base = kpis.genre_base_from_plays(dated, songs, users, ["run_date"])
-    return kpis.genre_rollup(base, ["run_date", "track_genre"]).select(
-        "run_date",
-        "track_genre",
-        "listen_count",
-        "average_track_duration",
-        "popularity_index",
-        "most_popular_track",
-    )
+    return weighted.genre_kpis_by(dated, songs, users, "run_date")
 
 
 def load_daily_genre_kpis(result: DataFrame, target: str) -> None:

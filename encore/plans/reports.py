@@ -26,6 +26,7 @@ from encore.operators import (
     quality,
     records,
     warehouse,
+    weighted,
 )
 from encore.functions.time import listen_hour, parse_listen_time
 from encore.session import run_folder
@@ -35,6 +36,11 @@ from encore.sources import tables as t
 log = logging.getLogger(__name__)
 
 
+def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Plays, songs and users of a table folder."""
+    return t.read_streams(spark, folder), t.read_songs(spark, folder), t.read_users(spark, folder)
+
+
 def _enriched(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.enriched_plays(
         t.read_streams(spark, folder), t.read_songs(spark, folder), t.read_users(spark, folder)
@@ -45,9 +51,7 @@ def _enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _genre_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.genre_kpis_from_plays(
-        t.read_streams(spark, folder), t.read_songs(spark, folder), t.read_users(spark, folder)
-    )
+    return weighted.genre_kpis(*_inputs(spark, folder))
 
 
 def genre_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,30 +60,27 @@ def genre_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def listen_count(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.listen_count(_enriched(spark, folder))
+    """Per genre, enriched plays with a catalogue id."""
+    return _genre_kpis(spark, folder).select("track_genre", "listen_count")
 
 
 def average_track_duration(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.average_track_duration(_enriched(spark, folder))
+    """Per genre, mean duration in milliseconds, weighted by plays."""
+    return _genre_kpis(spark, folder).select("track_genre", "average_track_duration")
 
 
 def popularity_index(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.popularity_index(_enriched(spark, folder))
+    """Per genre, summed catalogue popularity over plays."""
+    return _genre_kpis(spark, folder).select("track_genre", "popularity_index")
 
 
 def most_popular_track(spark: SparkSession, folder: str) -> DataFrame:
-    base = kpis.genre_base_from_plays(
-        t.read_streams(spark, folder), t.read_songs(spark, folder), t.read_users(spark, folder)
-    )
-    return kpis.genre_rollup(base, ["track_genre"]).select(
-        "track_genre", "most_popular_track", F.col("most_popular_count").alias("play_count")
-    )
+    """Per genre, the most played track and its play count."""
+    return weighted.most_popular_track(*_inputs(spark, folder))
 
 
 def _hourly_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.hourly_kpis_from_plays(
-        t.read_streams(spark, folder), t.read_songs(spark, folder), t.read_users(spark, folder)
-    )
+    return weighted.hourly_kpis(*_inputs(spark, folder))
 
 
 def hourly_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,39 +89,38 @@ def hourly_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unique_listeners(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.unique_listeners(_enriched(spark, folder))
+    """Per hour of day, the exact number of distinct listeners."""
+    return _hourly_kpis(spark, folder).select("hour", "unique_listeners")
 
 
 def top_artists(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.top_artists(_enriched(spark, folder))
+    """Per hour of day, the most played artists value and its play count."""
+    return weighted.top_artists(*_inputs(spark, folder))
 
 
 def track_diversity_index(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.track_diversity_index(_enriched(spark, folder))
+    """Per hour of day, distinct tracks over plays."""
+    return _hourly_kpis(spark, folder).select("hour", "track_diversity_index")
 
 
 def genre_hour_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.genre_hour_kpis(_enriched(spark, folder))
+    return weighted.genre_hour_kpis(*_inputs(spark, folder))
 
 
 def daily_genre_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.daily_genre_kpis_from_plays(
-        t.read_streams(spark, folder), t.read_songs(spark, folder), t.read_users(spark, folder)
-    )
+    return weighted.daily_genre_kpis(*_inputs(spark, folder))
 
 
 def daily_hourly_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.daily_hourly_kpis_from_plays(
-        t.read_streams(spark, folder), t.read_songs(spark, folder), t.read_users(spark, folder)
-    )
+    return weighted.daily_hourly_kpis(*_inputs(spark, folder))
 
 
 def country_genre_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.country_genre_kpis(_enriched(spark, folder))
+    return weighted.country_genre_kpis(*_inputs(spark, folder))
 
 
 def artist_play_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.artist_play_counts(_enriched(spark, folder))
+    return weighted.artist_play_counts(*_inputs(spark, folder))
 
 
 def track_play_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,11 +128,11 @@ def track_play_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_tracks_per_genre(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.top_tracks_per_genre(_enriched(spark, folder), 10)
+    return weighted.top_tracks_per_genre(*_inputs(spark, folder), 10)
 
 
 def top_artists_per_hour(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.top_artists_per_hour(_enriched(spark, folder), 3)
+    return weighted.top_artists_per_hour(*_inputs(spark, folder), 3)
 
 
 def user_listening_summary(spark: SparkSession, folder: str) -> DataFrame:
