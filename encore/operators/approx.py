@@ -17,7 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.functions.time import listen_hour, parse_listen_time
 from encore.operators.kpis import with_play_time
+from encore.operators.weighted import weighted_rows
 
 HLL_LG_CONFIG_K = 14
 TOP_K_TRACKED = 10_000
@@ -36,6 +38,20 @@ def approx_unique_listeners(enriched: DataFrame) -> DataFrame:
     )
 
 
+def approx_unique_listeners_from_plays(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
+    """``approx_unique_listeners`` planned from plays with the dimensions as
+    weights; the sketch sees each (hour, user, track) once."""
+    timed = plays.withColumn("hour", listen_hour(parse_listen_time("listen_time")).cast("int"))
+    rows = weighted_rows(timed, songs, users, ["hour"])
+    return rows.groupBy("hour").agg(_approx_distinct("user_id").alias("approx_listeners"))
+
+
+def approx_genre_listeners_from_plays(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
+    """``approx_genre_listeners`` planned from plays with the dimensions as weights."""
+    rows = weighted_rows(plays, songs.where(F.col("track_genre").isNotNull()), users, song_cols=("track_genre",))
+    return rows.groupBy("track_genre").agg(_approx_distinct("user_id").alias("approx_listeners"))
+
+
 def approx_genre_listeners(enriched: DataFrame) -> DataFrame:
     """Per genre, an estimate of distinct listeners."""
     return (

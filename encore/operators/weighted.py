@@ -258,3 +258,38 @@ def artist_play_counts(plays: DataFrame, songs: DataFrame, users: DataFrame) ->
         F.count(F.when(by_user, F.lit(1))).alias("unique_listeners"),
         F.count(F.when(~by_user, F.lit(1))).alias("distinct_tracks"),
     )
+
+
+def user_listening_summary(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
+    """Per user with enriched plays: plays, distinct tracks, summed duration
+    (0 if none) and the first and last parsed play time.
+
+    Plays are first reduced per (user, track) to a count and their earliest
+    and latest parsed times, so the dimensions only meet those pairs.
+    """
+    ts = parse_listen_time("listen_time")
+    pairs = (
+        plays.where(F.col("track_id").isNotNull() & F.col("user_id").isNotNull())
+        .groupBy("user_id", "track_id")
+        .agg(F.count(F.lit(1)).alias("c"), F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"))
+    )
+    user_counts = (
+        users.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("m"))
+    )
+    song_sums = (
+        songs.where(F.col("track_id").isNotNull())
+        .groupBy("track_id")
+        .agg(
+            F.count(F.lit(1)).alias("k"),
+            F.sum("duration_ms").alias("dur_sum"),
+        )
+    )
+    rows = pairs.join(user_counts, "user_id", "inner").join(song_sums, "track_id", "inner")
+    weight = F.col("c") * F.col("m")
+    return rows.groupBy("user_id").agg(
+        F.sum(weight * F.col("k")).alias("plays"),
+        F.count(F.lit(1)).alias("distinct_tracks"),
+        F.coalesce(F.sum(weight * F.col("dur_sum")), F.lit(0)).cast("bigint").alias("listened_ms"),
+        F.min("first_ts").alias("first_listen"),
+        F.max("last_ts").alias("last_listen"),
+    )

@@ -136,15 +136,15 @@ def top_artists_per_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_listening_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.user_listening_summary(_enriched(spark, folder))
+    return weighted.user_listening_summary(*_inputs(spark, folder))
 
 
 def approx_unique_listeners(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_unique_listeners(_enriched(spark, folder))
+    return approx.approx_unique_listeners_from_plays(*_inputs(spark, folder))
 
 
 def approx_genre_listeners(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_genre_listeners(_enriched(spark, folder))
+    return approx.approx_genre_listeners_from_plays(*_inputs(spark, folder))
 
 
 def approx_top_artists(spark: SparkSession, folder: str) -> DataFrame:
