@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.time import listen_hour, parse_listen_time
-from encore.operators.kpis import with_play_time
+from encore.operators.kpis import drop_null_groups, keys_present, with_play_time
 from encore.operators.weighted import weighted_rows
 
 HLL_LG_CONFIG_K = 14
@@ -43,7 +43,10 @@ def approx_unique_listeners_from_plays(plays: DataFrame, songs: DataFrame, users
     weights; the sketch sees each (hour, user, track) once."""
     timed = plays.withColumn("hour", listen_hour(parse_listen_time("listen_time")).cast("int"))
     rows = weighted_rows(timed, songs, users, ["hour"])
-    return rows.groupBy("hour").agg(_approx_distinct("user_id").alias("approx_listeners"))
+    grouped = rows.groupBy("hour").agg(
+        _approx_distinct("user_id").alias("approx_listeners"), keys_present(["hour"])
+    )
+    return drop_null_groups(grouped, ["hour"])
 
 
 def approx_genre_listeners_from_plays(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:

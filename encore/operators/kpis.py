@@ -31,6 +31,25 @@ def with_play_time(df: DataFrame) -> DataFrame:
     )
 
 
+def drop_null_groups(grouped: DataFrame, keys: Sequence[str], flag: str = "__keys_present") -> DataFrame:
+    """Drop the groups of a result whose key holds a NULL, given a column
+    ``flag`` computed as ``keys_present(keys)`` inside the aggregation.
+
+    Testing the keys after aggregating, through an aggregate value, keeps
+    Catalyst from pushing the test back down to the input rows, where it
+    would evaluate an expensive key (a parsed play time) a second time.
+    """
+    return grouped.where(F.col(flag) == 1).drop(flag)
+
+
+def keys_present(keys: Sequence[str], flag: str = "__keys_present") -> F.Column:
+    """Aggregate that is 1 for a group whose key holds no NULL, else 0."""
+    present = F.lit(True)
+    for key in keys:
+        present = present & F.col(key).isNotNull()
+    return F.max(present.cast("int")).alias(flag)
+
+
 # ---------------------------------------------------------------- per genre
 
 
@@ -50,15 +69,18 @@ def genre_track_base(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def genre_rollup(base: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Second level: genre KPIs per ``keys`` from the per-track rows."""
+    """Second level: genre KPIs per ``keys`` from the per-track rows; groups
+    with a NULL key are left out."""
     best = F.min(F.struct((-F.col("n")).alias("neg"), F.col("track_id").alias("v")))
-    return base.groupBy(*keys).agg(
+    grouped = base.groupBy(*keys).agg(
         F.sum("n_id").alias("listen_count"),
         F.try_divide(F.sum("dur_sum"), F.sum("dur_n")).cast("double").alias("average_track_duration"),
         F.coalesce(F.sum("pop_sum"), F.lit(0)).cast("bigint").alias("popularity_index"),
         best.v.alias("most_popular_track"),
         (-best.neg).alias("most_popular_count"),
+        keys_present(keys),
     )
+    return drop_null_groups(grouped, keys)
 
 
 GENRE_KPI_COLUMNS = (
@@ -190,7 +212,7 @@ def hour_rollup(base: DataFrame, keys: Sequence[str]) -> DataFrame:
             ),
         )
     )
-    return sets.groupBy(*keys).agg(
+    grouped = sets.groupBy(*keys).agg(
         F.count(F.when(by_user & F.col("user_id").isNotNull(), F.lit(1))).alias("unique_listeners"),
         best.v.alias("top_artists"),
         F.when(best.v.isNotNull(), -best.neg).otherwise(F.lit(0)).cast("bigint").alias("top_artists_count"),
@@ -200,7 +222,9 @@ def hour_rollup(base: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
         .cast("double")
         .alias("track_diversity_index"),
+        keys_present(keys),
     )
+    return drop_null_groups(grouped, keys)
 
 
 def _hourly(enriched: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -26,7 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.time import listen_date, listen_hour, parse_listen_time
-from encore.operators.kpis import GENRE_KPI_COLUMNS, genre_rollup, hour_rollup
+from encore.operators.kpis import (
+    GENRE_KPI_COLUMNS,
+    drop_null_groups,
+    genre_rollup,
+    hour_rollup,
+    keys_present,
+)
 from encore.operators.ranking import top_k
 
 
@@ -40,11 +46,11 @@ def weighted_rows(
     keep_user: bool = True,
 ) -> DataFrame:
     """Rows (play_keys, user_cols, [user_id], track_id, song_cols, n): ``n``
-    enriched plays share these values. Plays with a NULL play key, user id or
-    track id are left out, as are plays matching no user or catalogue row."""
+    enriched plays share these values. Plays with a NULL user id or track id
+    are left out, as are plays matching no user or catalogue row. Play keys
+    may be NULL (an unparsed time, say): callers drop those groups after
+    aggregating, so an expensive key is computed once per play."""
     present = F.col("track_id").isNotNull() & F.col("user_id").isNotNull()
-    for key in play_keys:
-        present = present & F.col(key).isNotNull()
     user_counts = (
         users.where(F.col("user_id").isNotNull())
         .groupBy("user_id", *user_cols)
@@ -180,10 +186,11 @@ def daily_hourly_kpis(plays: DataFrame, songs: DataFrame, users: DataFrame) -> D
 def top_artists_per_hour(plays: DataFrame, songs: DataFrame, users: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most played whole artists values of each hour, ranked."""
     base = hour_base(_timed(plays, "hour"), songs, users, ["hour"])
-    counts = (
+    counts = drop_null_groups(
         base.where(F.col("artists").isNotNull())
         .groupBy("hour", "artists")
-        .agg(F.sum("n").alias("play_count"))
+        .agg(F.sum("n").alias("play_count"), keys_present(["hour"])),
+        ["hour"],
     )
     return top_k(counts, ["hour"], "artists", k, n="play_count").select(
         "hour", "rank", "artists", "play_count"
@@ -216,7 +223,8 @@ def genre_hour_kpis(plays: DataFrame, songs: DataFrame, users: DataFrame) -> Dat
     )
     by_track = F.col("g_track") == 0
     best = F.min(F.when(by_track, F.struct((-F.col("n")).alias("neg"), F.col("track_id").alias("v"))))
-    return sets.groupBy(*keys).agg(
+    grouped = sets.groupBy(*keys).agg(
+        keys_present(keys),
         F.coalesce(F.sum(F.when(by_track, F.col("n_id"))), F.lit(0)).alias("listen_count"),
         F.count(F.when(~by_track, F.lit(1))).alias("unique_listeners"),
         F.try_divide(
@@ -225,7 +233,8 @@ def genre_hour_kpis(plays: DataFrame, songs: DataFrame, users: DataFrame) -> Dat
         .cast("double")
         .alias("average_track_duration"),
         best.v.alias("most_popular_track"),
-    ).select(
+    )
+    return drop_null_groups(grouped, keys).select(
         "track_genre", "hour", "listen_count", "unique_listeners", "average_track_duration",
         "most_popular_track",
     )
