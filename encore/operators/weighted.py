@@ -80,13 +80,17 @@ def weighted_rows(
 
 
 def _timed(plays: DataFrame, *parts: str) -> DataFrame:
-    """Plays with the parsed time parts named in ``parts`` (hour, listen_date)."""
-    ts = parse_listen_time("listen_time")
+    """Plays with the parsed time parts named in ``parts`` (hour, listen_date).
+
+    The time is parsed in its own projection; Catalyst keeps an expensive
+    value that several columns use in place instead of repeating it.
+    """
+    timed = plays.withColumn("__ts", parse_listen_time("listen_time"))
     if "listen_date" in parts:
-        plays = plays.withColumn("listen_date", listen_date(ts))
+        timed = timed.withColumn("listen_date", listen_date("__ts"))
     if "hour" in parts:
-        plays = plays.withColumn("hour", listen_hour(ts).cast("int"))
-    return plays
+        timed = timed.withColumn("hour", listen_hour("__ts").cast("int"))
+    return timed.drop("__ts")
 
 
 # ---------------------------------------------------------------- per genre

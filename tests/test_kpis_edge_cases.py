@@ -158,3 +158,26 @@ def test_clashing_columns_get_suffixes_and_null_safe_matching_is_optional(spark)
     assert [tuple(r) for r in joined.collect()] == [(1, "t1", "p", "s")]
     both = sorted(tuple(r) for r in enrich.plays_with_songs(plays, songs, null_safe=True).collect())
     assert both == [(1, "t1", "p", "s"), (2, None, "q", "n")]
+
+
+def test_report_plans_parse_play_times_once_and_read_few_columns(spark, small_dir):
+    from encore.plans import reports
+
+    for job in (reports.hourly_kpis, reports.daily_hourly_kpis, reports.genre_hour_kpis, reports.daily_genre_kpis):
+        buffer = io.StringIO()
+        with contextlib.redirect_stdout(buffer):
+            job(spark, small_dir).explain()
+        plan = buffer.getvalue()
+        assert plan.count("RLIKE") == 1, job.__name__
+        scans = [line for line in plan.splitlines() if "streams.parquet" in line]
+        assert scans and all("source_file" not in line for line in scans), job.__name__
+
+
+def test_genre_kpis_read_only_keys_of_the_plays(spark, small_dir):
+    from encore.plans import reports
+
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        reports.genre_kpis(spark, small_dir).explain()
+    scans = [line for line in buffer.getvalue().splitlines() if "streams.parquet" in line]
+    assert scans and all("listen_time" not in line and "source_file" not in line for line in scans)
