@@ -58,3 +58,22 @@ def read_table(
         .option("numPartitions", num_partitions)
         .load()
     )
+
+
+def read_table_verified(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    partition_column: str,
+    num_partitions: int = 8,
+    fetch_size: int = 10_000,
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """``read_table``, then check that the rows read equal the row count the
+    database computes itself; raises when a part was lost or read twice."""
+    df = read_table(spark, url, table, partition_column, num_partitions, fetch_size, properties)
+    expected = count_in_database(spark, url, table, properties).first()[0]
+    got = df.count()
+    if got != expected:
+        raise RuntimeError(f"read {got} rows of {table}, the database counts {expected}")
+    return df
