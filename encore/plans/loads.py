@@ -134,12 +134,14 @@ def load_users(users: DataFrame, target: str) -> dict[str, DataFrame]:
 
 
 def dimension_load_songs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile, clean and replace the songs table; returns it read back."""
     target = run_folder(spark, "songs")
     load_songs(t.read_songs(spark, folder), target)
     return spark.read.parquet(target)
 
 
 def dimension_load_users_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile, clean and replace the users table; returns it read back."""
     target = run_folder(spark, "users")
     load_users(t.read_users(spark, folder), target)
     return spark.read.parquet(target)

@@ -104,54 +104,67 @@ def track_diversity_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def genre_hour_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (genre, hour of day): plays with an id, distinct listeners, mean duration, most played track."""
     return weighted.genre_hour_kpis(*_inputs(spark, folder))
 
 
 def daily_genre_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Genre KPIs per calendar day of play, so that days are not merged."""
     return weighted.daily_genre_kpis(*_inputs(spark, folder))
 
 
 def daily_hourly_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly KPIs per (calendar day, hour) instead of per hour of day."""
     return weighted.daily_hourly_kpis(*_inputs(spark, folder))
 
 
 def country_genre_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays and distinct listeners per (user country, genre)."""
     return weighted.country_genre_kpis(*_inputs(spark, folder))
 
 
 def artist_play_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per whole artists value: plays, distinct listeners, distinct tracks."""
     return weighted.artist_play_counts(*_inputs(spark, folder))
 
 
 def track_play_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per track id of the raw plays: plays, distinct listeners, first and last play."""
     return kpis.track_play_counts(t.read_streams(spark, folder))
 
 
 def top_tracks_per_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most played tracks of each genre, ranked."""
     return weighted.top_tracks_per_genre(*_inputs(spark, folder), 10)
 
 
 def top_artists_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most played artists values of each hour of day, ranked."""
     return weighted.top_artists_per_hour(*_inputs(spark, folder), 3)
 
 
 def user_listening_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user: plays, distinct tracks, time listened, first and last play."""
     return weighted.user_listening_summary(*_inputs(spark, folder))
 
 
 def approx_unique_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour of day, an HLL estimate of distinct listeners."""
     return approx.approx_unique_listeners_from_plays(*_inputs(spark, folder))
 
 
 def approx_genre_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    """Per genre, an HLL estimate of distinct listeners."""
     return approx.approx_genre_listeners_from_plays(*_inputs(spark, folder))
 
 
 def approx_top_artists(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour of day, a frequent-items estimate of the most played artists value."""
     return approx.approx_top_artists(_enriched(spark, folder))
 
 
 def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per genre, approximate median and 95th percentile of played durations."""
     return approx.approx_duration_quantiles(_enriched(spark, folder))
 
 
@@ -159,18 +172,22 @@ def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def plays_with_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays with catalogue attributes, joined on track id."""
     return enrich.plays_with_songs(t.read_streams(spark, folder), t.read_songs(spark, folder))
 
 
 def enriched_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays with catalogue and user attributes: the wide table of the KPIs."""
     return _enriched(spark, folder)
 
 
 def fill_missing(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue with missing names replaced by placeholders."""
     return cleaning.fill_missing(t.read_songs(spark, folder))
 
 
 def drop_null_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue rows that have a genre."""
     return cleaning.drop_null_keys(t.read_songs(spark, folder), "track_genre")
 
 
@@ -190,6 +207,7 @@ def unparsed_times(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def listen_hour_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays with the hour of day of their parsed time."""
     plays = t.read_streams(spark, folder)
     return plays.select(
         "user_id",
@@ -216,14 +234,17 @@ def union_by_name(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def genre_kpi_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Genre KPIs shaped as KPI warehouse rows."""
     return warehouse.genre_kpi_rows(_genre_kpis(spark, folder))
 
 
 def hourly_kpi_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly KPIs shaped as KPI warehouse rows."""
     return warehouse.hourly_kpi_rows(_hourly_kpis(spark, folder))
 
 
 def kpi_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """One run's KPI warehouse content: genre rows, then hourly rows."""
     return warehouse.kpi_metrics(_genre_kpis(spark, folder), _hourly_kpis(spark, folder))
 
 
@@ -239,29 +260,35 @@ def _core_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of every input table."""
     names = ["songs", "users", "streams", "landing_files", "payloads"]
     return profile.row_counts({n: t.read_table(spark, folder, n) for n in names})
 
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values per column of the catalogue, user and play tables."""
     return profile.null_counts(_core_tables(spark, folder))
 
 
 def distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct artist, album and track names of the catalogue."""
     return profile.distinct_counts(
         t.read_songs(spark, folder), ["artists", "album_name", "track_name"]
     )
 
 
 def duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows repeating an earlier row in full, per table."""
     return profile.duplicate_count(_core_tables(spark, folder))
 
 
 def table_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column: position, type, non-missing values and table rows."""
     return profile.table_summary(_core_tables(spark, folder))
 
 
 def null_token_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per text column: null tokens, padded values and NULLs."""
     return profile.null_token_report(
         {"songs": t.read_songs(spark, folder), "users": t.read_users(spark, folder)}
     )
@@ -291,30 +318,36 @@ def preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays the enrichment joins lose, with the reason."""
     return quality.orphan_plays(
         t.read_streams(spark, folder), t.read_songs(spark, folder), t.read_users(spark, folder)
     )
 
 
 def file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing file: raw plays, matched plays and enriched rows."""
     return quality.file_reconciliation(
         t.read_streams(spark, folder), t.read_songs(spark, folder), t.read_users(spark, folder)
     )
 
 
 def duplicate_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays recorded more than once, with copies and files."""
     return quality.duplicate_plays(t.read_streams(spark, folder))
 
 
 def late_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays carried by a file dated after their day, with the lag."""
     return quality.late_plays(t.read_streams(spark, folder))
 
 
 def catalogue_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Track ids listed more than once in the catalogue, with their genres."""
     return quality.catalogue_duplicates(t.read_songs(spark, folder))
 
 
 def user_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """User ids whose records disagree, with versions and countries."""
     return quality.user_conflicts(t.read_users(spark, folder))
 
 
@@ -336,15 +369,18 @@ def plays_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing object, its flat archive key and how many objects share it."""
     return files.archive_keys(t.read_landing_files(spark, folder), "archive")
 
 
 def header_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing play files grouped by header text."""
     objs, lines = landing.object_lines(t.read_landing_files(spark, folder))
     return landing.header_groups(objs, lines)
 
 
 def play_files_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing play file: header, lines, missing values, repeated lines."""
     objs, lines = landing.object_lines(t.read_landing_files(spark, folder))
     return landing.play_files_profile(objs, lines)
 
@@ -353,12 +389,15 @@ def play_files_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def json_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per crew record listed in the API payloads."""
     return records.json_records(t.read_payloads(spark, folder))
 
 
 def format_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One sentence per crew record."""
     return records.format_records(records.json_records(t.read_payloads(spark, folder)))
 
 
 def payload_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per payload: parsed, declared and listed counts, and whether they agree."""
     return records.payload_checks(t.read_payloads(spark, folder))
