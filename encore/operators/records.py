@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 PAYLOAD_SCHEMA = "number INT, people ARRAY<STRUCT<craft: STRING, name: STRING>>"
 
-# Sentence built per crew record; the greeting is a parameter.
+# Sentence built per crew record, filled with name, craft and greeting, and
+# the default greeting.
+SENTENCE = "%s is currently in space flying on the %s! %s"
 DEFAULT_GREETING = "Hello! :)"
 
 
@@ -51,7 +53,7 @@ def format_records(records: DataFrame, greeting: str = DEFAULT_GREETING) -> Data
     """One sentence per crew record; NULL when its name or craft is missing."""
     line = F.when(
         F.col("name").isNotNull() & F.col("craft").isNotNull(),
-        F.format_string("%s is currently in space flying on the %s! %s", "name", "craft", F.lit(greeting)),
+        F.format_string(SENTENCE, "name", "craft", F.lit(greeting)),
     )
     return records.select("request_id", "position", line.alias("line"))
 
