@@ -45,8 +45,13 @@ def play_line_stream(
 
 
 def parse_batch(batch: DataFrame) -> DataFrame:
-    """Play rows of one micro-batch of raw lines, each file bound by its header."""
-    _, lines = attach_headers(batch, broadcast=True)
+    """Play rows of one micro-batch of raw lines, each file bound by its header.
+
+    The number of files in a batch is not bounded, so the header table is
+    not forced into a broadcast; Spark broadcasts it when its measured size
+    is under the broadcast threshold and shuffles it otherwise.
+    """
+    _, lines = attach_headers(batch, broadcast=False)
     return bind_by_header(lines)
 
 
