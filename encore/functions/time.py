@@ -56,22 +56,3 @@ def listen_hour(ts: Column | str) -> Column:
 def listen_date(ts: Column | str) -> Column:
     """Calendar date of a parsed play time."""
     return F.to_date(F.col(ts) if isinstance(ts, str) else ts)
-
-
-# DuckDB form of parse_listen_time, used by the reference SQL of the queries
-# that take hours or dates. It expects a column named listen_time.
-DUCKDB_LISTEN_TS = r"""
-CASE WHEN regexp_full_match(regexp_replace(listen_time, '^\s+|\s+$', '', 'g'),
-        '(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?(Z|([+-])(\d{2}):(\d{2}))?')
-     THEN try_strptime(replace(substr(regexp_replace(listen_time, '^\s+|\s+$', '', 'g'), 1, 19), 'T', ' '),
-                       '%Y-%m-%d %H:%M:%S')
-          + to_microseconds(CAST(round(COALESCE(TRY_CAST('0' || regexp_extract(
-                regexp_replace(listen_time, '^\s+|\s+$', '', 'g'), '(\.\d{1,6})', 1) AS DOUBLE), 0) * 1000000) AS BIGINT))
-          - to_minutes(CAST(COALESCE(
-                CASE regexp_extract(regexp_replace(listen_time, '^\s+|\s+$', '', 'g'), '([+-])(\d{2}):(\d{2})$', 1)
-                  WHEN '+' THEN 1 WHEN '-' THEN -1 END
-                * (CAST(NULLIF(regexp_extract(regexp_replace(listen_time, '^\s+|\s+$', '', 'g'), '([+-])(\d{2}):(\d{2})$', 2), '') AS INT) * 60
-                   + CAST(NULLIF(regexp_extract(regexp_replace(listen_time, '^\s+|\s+$', '', 'g'), '([+-])(\d{2}):(\d{2})$', 3), '') AS INT)),
-                0) AS BIGINT))
-END
-"""
