@@ -14,11 +14,7 @@ from pyspark.sql import functions as F
 
 # Accepted layout: date, ' ' or 'T', time, optional 1-6 digit fraction,
 # optional 'Z' or signed hour:minute offset.
-TIME_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?"
-    r"(Z|([+-])(\d{2}):(\d{2}))?$"
-)
-
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
 
 # White space removed from both ends of a play time: space, tab, line ends.
 WHITE_SPACE = " \t\n\r\f\u000b"
@@ -32,11 +28,13 @@ def strip_space(col: Column) -> Column:
 def _epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
+
 def parse_listen_time(col: Column | str) -> Column:
     """Parse play time text into a TIMESTAMP_NTZ, or NULL when it is not valid.
 
-    One regular-expression test checks the layout. Text without a zone then gets ``Z``
-    appended, so Spark's own timestamp cast reads every value as an instant,
+    One regular-expression test checks the layout. Text without a zone then
+    gets ``Z`` appended, so Spark's own timestamp cast reads every value as an
+    instant,
     applying any stated offset and rejecting dates and times that do not
     exist (June 31, hour 24, second 60). The instant is written back as its
     UTC wall-clock time. No time zone setting of the session is involved.
