@@ -34,10 +34,9 @@ def parse_listen_time(col: Column | str) -> Column:
 
     One regular-expression test checks the layout. Text without a zone then
     gets ``Z`` appended, so Spark's own timestamp cast reads every value as an
-    instant,
-    applying any stated offset and rejecting dates and times that do not
-    exist (June 31, hour 24, second 60). The instant is written back as its
-    UTC wall-clock time. No time zone setting of the session is involved.
+    instant, applying any stated offset and rejecting dates and times that do
+    not exist (June 31, hour 24, second 60). The instant is written back as
+    its UTC wall-clock time. No time zone setting of the session is involved.
     """
     text = strip_space(F.col(col) if isinstance(col, str) else col)
     zoned = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
