@@ -12,11 +12,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.functions.paths import is_play_file
-from encore.operators import profile, warehouse, weighted
+from encore.operators import warehouse, weighted
 from encore.plans.loads import append_kpi_rows, create_kpi_table
 from encore.sources.landing import landing_manifest
 from encore.streaming.landing import parse_batch, play_line_stream, start_batches, write_partition
@@ -39,10 +38,14 @@ def kpi_rows(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def inputs_ready(spark: SparkSession, bucket: str, songs: DataFrame, users: DataFrame) -> bool:
-    """True when users and songs hold rows and the bucket holds a play file."""
-    play_files = landing_manifest(spark, bucket).where(is_play_file("path"))
-    report = profile.input_readiness(users, songs, play_files)
-    return report.where(~F.col("ready")).isEmpty()
+    """True when users and songs hold rows and the bucket holds a play file.
+
+    Only emptiness matters here, so each input is probed for one row rather
+    than counted; ``profile.input_readiness`` reports the full counts.
+    """
+    if users.isEmpty() or songs.isEmpty():
+        return False
+    return not landing_manifest(spark, bucket).where(is_play_file("path")).isEmpty()
 
 
 def daily_kpi_run(
