@@ -1,5 +1,10 @@
 """KPIs over enriched plays: per genre, per hour of day, and their finer cuts.
 
+These functions take enriched plays as built by ``enrich.enriched_plays``,
+for instance a stream joined to static tables. Batch reports over raw plays
+use ``weighted`` instead, which computes the same values without building
+enriched rows; both share the roll-ups defined here.
+
 Each KPI table is built in two aggregation levels. The first groups by the
 output key plus the value a KPI needs (track, user or artist), with map-side
 partial aggregation, so hot tracks and heavy users collapse to one row per
