@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -172,7 +173,7 @@ class TextEncoder:
 
 def _blocks(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch, list]]:
     """Slices of a batch that hold about BLOCK_CHARS bytes of the column, one row at least."""
-    sizes = np.cumsum(pa.compute.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False))
+    sizes = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False))
     cuts = np.unique(np.searchsorted(sizes, np.arange(BLOCK_CHARS, sizes[-1] + BLOCK_CHARS, BLOCK_CHARS)) + 1) if len(sizes) else []
     start = 0
     for cut in [*cuts, batch.num_rows]:
