@@ -37,6 +37,16 @@ def kpi_rows(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def stage(rows: DataFrame, path: str) -> DataFrame:
+    """Write a run's rows to a folder of their own and read them back.
+
+    The folder exists and reads as an empty table even if there are no rows,
+    such as on a day of header-only files. A repeated run replaces it.
+    """
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def inputs_ready(spark: SparkSession, bucket: str, songs: DataFrame, users: DataFrame) -> bool:
     """True when users and songs hold rows and the bucket holds a play file.
 
@@ -69,10 +79,8 @@ def daily_kpi_run(
         # storage and read back: both KPI tables read the same plays, the
         # append reads the same rows, and a lost executor costs a re-read
         # rather than a re-parse of the run.
-        write_partition(parse_batch(batch), staged_plays, batch_id, "run_id")
-        plays = spark.read.parquet(f"{staged_plays}/run_id={batch_id}")
-        write_partition(kpi_rows(plays, songs, users), staged, batch_id, "run_id")
-        append_kpi_rows(spark.read.parquet(f"{staged}/run_id={batch_id}"), paths.kpi_table)
+        plays = stage(parse_batch(batch), f"{staged_plays}/run_id={batch_id}")
+        append_kpi_rows(stage(kpi_rows(plays, songs, users), f"{staged}/run_id={batch_id}"), paths.kpi_table)
         loaded.append(batch_id)
 
     lines = play_line_stream(spark, bucket, archive_dir=paths.archive)
@@ -98,8 +106,7 @@ def incremental_kpi_load(
     staged_plays = f"{checkpoint_path}/plays"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_partition(parse_batch(batch), staged_plays, batch_id, "run_id")
-        plays = spark.read.parquet(f"{staged_plays}/run_id={batch_id}")
+        plays = stage(parse_batch(batch), f"{staged_plays}/run_id={batch_id}")
         write_partition(kpi_rows(plays, songs, users), table_path, batch_id)
 
     lines = play_line_stream(spark, bucket, max_files_per_trigger=files_per_batch)

@@ -7,7 +7,6 @@ executors, so work survives the loss of any one of them.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,21 +30,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Read from ``spark.checkpoint.dir`` or from the folder set on the Spark
-    context. When neither is set, a single-machine session (``local`` master)
-    gets a fresh temporary folder, which every task of that machine can see;
-    a cluster session raises, since a machine-local folder would not be
-    visible to other executors.
+    context. When neither is set, a folder in the warehouse serves, which all
+    executors share as well.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-            )
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="encore-"))
-        value = spark.sparkContext.getCheckpointDir()
+        value = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
     return value.rstrip("/")
 
 

@@ -11,10 +11,9 @@ file is bound by its own header instead:
    id that grows with the line's place in its partition.
 2. A file's header is the first line of its first block. Finding it is a
    partial aggregation that moves one row per file and partition.
-3. Lines are joined to their file's header (one row per file) and parsed
-   with ``from_csv``; each output column is picked by its name's place in the
-   header. The join is broadcast when the file count is under a checked bound
-   and is a skew-aware shuffle join beyond it.
+3. Lines are joined to their file's header (one row per file) and split into
+   fields; each output column is picked by its name's place in the header.
+   Spark broadcasts the headers only if their measured size is small.
 
 The same parsing also runs over a table of objects (path, content), such as
 ``binaryFile`` output, where the header is simply the first line of a row.
@@ -33,13 +32,8 @@ from encore.schemas import PLAY_FILE_COLUMNS
 
 # Values a play file uses for a missing field.
 MISSING_FIELDS = ("", "NA")
-# Widest play file layout handled; further fields are ignored.
-MAX_FIELDS = 8
-# Above this many files the header table is shuffled, not broadcast.
-BROADCAST_FILE_LIMIT = 200_000
-
-_FIELDS_SCHEMA = ", ".join(f"c{i} STRING" for i in range(MAX_FIELDS))
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# One field of a line that starts with a comma: quoted, with doubled quotes inside, or plain.
+_FIELD = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
 
 
 def _relative(path: Column, root: str) -> Column:
@@ -104,11 +98,12 @@ def _missing_to_null(value: Column) -> Column:
 def parse_fields(text: Column) -> Column:
     """The unquoted fields of one CSV line, as an array of strings.
 
-    Lines without a quote character are split on commas; only quoted lines
-    go through the CSV parser, which reads up to MAX_FIELDS fields.
+    Lines without a quote character are split on commas; in the others,
+    commas between quotes belong to the field.
     """
-    parsed = F.from_csv(text, _FIELDS_SCHEMA, _CSV_OPTIONS)
-    quoted = F.array(*[parsed[f"c{i}"] for i in range(MAX_FIELDS)])
+    found = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1))
+    inner = lambda f: F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+    quoted = F.transform(found, lambda f: F.when(f.startswith('"'), inner(f)).otherwise(f))
     return F.when(F.instr(text, '"') > 0, quoted).otherwise(F.split(text, ",", -1))
 
 
@@ -176,7 +171,7 @@ def file_lines(
         empty_lines = spark.createDataFrame([], "path STRING, header STRING, text STRING")
         return empty_files, empty_lines
     raw = read_raw_lines(spark, [f"{root}/{p}" for p in rel_paths], bucket)
-    files_with_header, lines = attach_headers(raw, broadcast=len(rel_paths) <= BROADCAST_FILE_LIMIT)
+    files_with_header, lines = attach_headers(raw)
     files = play.select("path").join(files_with_header, "path", "left")
     return files, lines
 
@@ -185,7 +180,7 @@ def raw_line_columns(bucket: str) -> list[Column]:
     """Columns of a text scan that ``attach_headers`` needs: relative path,
     start of the file block and the line text."""
     return [
-        _relative(F.col("_metadata.file_path"), bucket).alias("path"),
+        _relative(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))), bucket).alias("path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("text"),
     ]
@@ -196,14 +191,12 @@ def read_raw_lines(spark: SparkSession, paths: Sequence[str], bucket: str) -> Da
     return spark.read.format("text").load(list(paths)).select(*raw_line_columns(bucket))
 
 
-def attach_headers(raw: DataFrame, broadcast: bool = True) -> tuple[DataFrame, DataFrame]:
+def attach_headers(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw lines (path, block_start, text) of CSV files into
     ``(files, lines)``: each file's header, and its data lines with it.
 
     Lines get an id that grows with their place in the partition; a file's
     header is the line with the smallest id among those of its first block.
-    ``broadcast`` ships the one-row-per-file header table to every task;
-    pass False when the number of files is not known to be small.
     """
     indexed = raw.withColumn("line_index", F.monotonically_increasing_id())
     firsts = (
@@ -216,9 +209,8 @@ def attach_headers(raw: DataFrame, broadcast: bool = True) -> tuple[DataFrame, D
             _strip_line_end(F.col("first.text")).alias("header"),
         )
     )
-    side = F.broadcast(firsts) if broadcast else firsts
     lines = (
-        indexed.join(side, "path", "left")
+        indexed.join(firsts, "path", "left")
         .where(F.col("header_index").isNull() | (F.col("line_index") != F.col("header_index")))
         .select("path", "header", _strip_line_end(F.col("text")).alias("text"))
         .where(F.col("text") != "")

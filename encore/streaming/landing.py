@@ -23,35 +23,33 @@ from pyspark.sql.streaming import StreamingQuery
 
 from encore.sources.landing import attach_headers, bind_by_header, raw_line_columns
 
-# Layout of play files in the bucket: one folder per landing day.
-PLAY_FILE_GLOB = "landing/plays/*/*.csv"
+# Where play files land, at any depth.
+PLAY_FOLDER = "landing/plays"
+# Spark forgets files that are older than this against the newest one seen, and then never reads a late upload. With
+# no such limit, the checkpoint lists every file read; archiving them keeps the bucket's own listing short.
+NEVER = "36500d"
 
 
 def play_line_stream(
     spark: SparkSession,
     bucket: str,
-    glob: str = PLAY_FILE_GLOB,
     archive_dir: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Lines of newly arrived play files as a stream (path, block_start, text),
     oldest files first."""
-    reader = spark.readStream.format("text").option("latestFirst", "false")
+    reader = spark.readStream.format("text").option("latestFirst", "false").option("maxFileAge", NEVER)
+    reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    return reader.load(f"{bucket.rstrip('/')}/{glob}").select(*raw_line_columns(bucket))
+    return reader.load(f"{bucket.rstrip('/')}/{PLAY_FOLDER}").select(*raw_line_columns(bucket))
 
 
 def parse_batch(batch: DataFrame) -> DataFrame:
-    """Play rows of one micro-batch of raw lines, each file bound by its header.
-
-    The number of files in a batch is not bounded, so the header table is
-    not forced into a broadcast; Spark broadcasts it when its measured size
-    is under the broadcast threshold and shuffles it otherwise.
-    """
-    _, lines = attach_headers(batch, broadcast=False)
+    """Play rows of one micro-batch of raw lines, each file bound by its header."""
+    _, lines = attach_headers(batch)
     return bind_by_header(lines)
 
 
