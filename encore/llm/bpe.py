@@ -29,8 +29,8 @@ from encore.llm.vocab import Vocabulary, byte_chars, in_tokenizer_dir
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # The same for lower-case ASCII text, where the built-in engine is faster.
 ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t\n\r\f\va-z0-9]+")
-BLOCK_CHARS = 16 << 20  # text encoded at a time, which bounds a task's memory
-KNOWN_WORDS = 2_000_000  # distinct words remembered between blocks
+BLOCK_CHARS = 8 << 20  # text encoded at a time, which bounds a task's memory
+KNOWN_WORDS = 1_000_000  # distinct words remembered between blocks
 
 
 class PairIndexEncoder:
