@@ -2,8 +2,7 @@
 late arrivals, conflicting records, and per-file reconciliation.
 
 Each check keeps every input row it reports on; nothing is removed from the
-tables themselves. Joins against the dimensions use per-key multiplicities
-(one row per track id or user id), so no check fans plays out.
+tables themselves, and no check fans plays out.
 """
 
 from __future__ import annotations
@@ -33,45 +32,52 @@ def _user_multiplicity(users: DataFrame) -> DataFrame:
     )
 
 
-def with_match_counts(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
-    """Add song_rows and user_rows: how many catalogue and user rows each play
-    matches (0 when none); their product is the play's enriched row count."""
-    return (
-        plays.join(_track_multiplicity(songs), "track_id", "left")
-        .join(_user_multiplicity(users), "user_id", "left")
-        .withColumn("song_rows", F.coalesce(F.col("song_rows"), F.lit(0)))
-        .withColumn("user_rows", F.coalesce(F.col("user_rows"), F.lit(0)))
-    )
-
-
 def orphan_plays(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
     """Plays the enrichment joins lose, with the first reason that applies:
-    null_track, unknown_track, null_user, unknown_user."""
-    cols = plays.columns
-    matched = with_match_counts(plays, songs, users)
-    reason = (
-        F.when(F.col("track_id").isNull(), "null_track")
-        .when(F.col("song_rows") == 0, "unknown_track")
-        .when(F.col("user_id").isNull(), "null_user")
-        .when(F.col("user_rows") == 0, "unknown_user")
+    null_track, unknown_track, null_user, unknown_user.
+
+    Semi and anti joins take the dimensions as they are, so that adaptive
+    execution can split the partition of a hot track or user.
+    """
+    no_track = plays.join(songs.select("track_id"), "track_id", "left_anti").withColumn(
+        "reason", F.when(F.col("track_id").isNull(), "null_track").otherwise("unknown_track")
     )
-    return (
-        matched.withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .select(*cols, "reason")
+    no_user = (
+        plays.join(songs.select("track_id"), "track_id", "left_semi")
+        .join(users.select("user_id"), "user_id", "left_anti")
+        .withColumn("reason", F.when(F.col("user_id").isNull(), "null_user").otherwise("unknown_user"))
     )
+    return no_track.unionByName(no_user).select(*plays.columns, "reason")
 
 
 def file_reconciliation(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
     """Per source file: raw plays, plays with at least one enriched row, and
-    the enriched rows they produce (larger where tracks or users repeat)."""
-    matched = with_match_counts(plays, songs, users).withColumn(
-        "enriched", F.col("song_rows") * F.col("user_rows")
+    the enriched rows they produce (larger where tracks or users repeat).
+
+    Plays are summed per (file, user, track) before they meet the users, and
+    per (file, track) before they meet the catalogue, so neither join receives
+    a hot user's or track's single plays.
+    """
+    n, user_rows, song_rows = (F.col(c) for c in ("n", "user_rows", "song_rows"))
+    per_track = (
+        plays.groupBy("source_file", "user_id", "track_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(_user_multiplicity(users), "user_id", "left")
+        .groupBy("source_file", "track_id")
+        .agg(
+            F.sum(n).alias("n"),
+            F.sum(F.when(user_rows.isNotNull(), n)).alias("with_user"),
+            F.sum(n * user_rows).alias("user_rows"),
+        )
     )
-    return matched.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("plays"),
-        F.count_if(F.col("enriched") > 0).cast("bigint").alias("matched_plays"),
-        F.sum("enriched").cast("bigint").alias("enriched_rows"),
+    return (
+        per_track.join(_track_multiplicity(songs), "track_id", "left")
+        .groupBy("source_file")
+        .agg(
+            F.sum(n).alias("plays"),
+            F.coalesce(F.sum(F.when(song_rows.isNotNull(), F.col("with_user"))), F.lit(0)).alias("matched_plays"),
+            F.coalesce(F.sum(user_rows * song_rows), F.lit(0)).alias("enriched_rows"),
+        )
     )
 
 

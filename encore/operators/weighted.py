@@ -1,21 +1,19 @@
 """KPIs planned from plays, with the dimensions as weights.
 
 Enriched plays (a play times its matching catalogue rows times its matching
-user rows) are never built. ``weighted_rows`` instead:
-
-1. counts user rows per (user_id, wanted user columns), a dimension-sized
-   table, and joins the plays to it, so each play carries a weight;
-2. sums those weights per (play keys, user, track), or per (play keys,
-   track) when no KPI needs the user, with map-side partial aggregation, so
-   a hot track or a heavy user collapses before the shuffle;
-3. joins the sums to catalogue rows counted per (track_id, wanted song
-   columns), another dimension-sized table.
+user rows) are never built. ``weighted_rows`` instead
+sums plays per (play keys, user, track), so that a heavy user or a hot track
+collapses in the map tasks, and joins those sums to the user and song columns
+that a KPI needs. When no KPI needs the user, plays meet the users first and
+are then summed per (play keys, track).
 
 Each output row stands for ``n`` enriched rows with the same values, so sums,
 counts and distinct counts over the output equal those over the enriched
-plays, fan-out from repeated catalogue and user rows included. The plays,
-the largest input, are shuffled at most once (by user), and not at all while
-the user counts fit a broadcast; the catalogue only meets aggregated rows.
+plays, fan-out from repeated catalogue and user rows included.
+
+The dimensions are joined as they are, not counted per key first: adaptive
+execution splits the partition of a hot key only where both sides of a join
+come straight from a shuffle.
 """
 
 from __future__ import annotations
@@ -46,37 +44,22 @@ def weighted_rows(
     keep_user: bool = True,
 ) -> DataFrame:
     """Rows (play_keys, user_cols, [user_id], track_id, song_cols, n): ``n``
-    enriched plays share these values. Plays with a NULL user id or track id
-    are left out, as are plays matching no user or catalogue row. Play keys
-    may be NULL (an unparsed time, say): callers drop those groups after
-    aggregating, so an expensive key is computed once per play."""
+    enriched plays share these values; several rows may hold the same values.
+    Plays with a NULL user id or track id are left out, as are plays matching
+    no user or catalogue row. Play keys may be NULL (an unparsed time, say):
+    callers drop those groups after aggregating, so an expensive key is
+    computed once per play."""
     present = F.col("track_id").isNotNull() & F.col("user_id").isNotNull()
-    user_counts = (
-        users.where(F.col("user_id").isNotNull())
-        .groupBy("user_id", *user_cols)
-        .agg(F.count(F.lit(1)).alias("user_rows"))
-    )
+    plays = plays.where(present).select(*play_keys, "user_id", "track_id")
+    users = users.where(F.col("user_id").isNotNull()).select("user_id", *user_cols)
+    songs = songs.where(F.col("track_id").isNotNull()).select("track_id", *song_cols)
+    n = F.count(F.lit(1)).alias("n")
+    if keep_user:
+        sums = plays.groupBy(*play_keys, "user_id", "track_id").agg(n).join(users, "user_id")
+    else:
+        sums = plays.join(users, "user_id").groupBy(*play_keys, *user_cols, "track_id").agg(n)
     kept = ["user_id"] if keep_user else []
-    weights = (
-        plays.where(present)
-        .select(*play_keys, "user_id", "track_id")
-        .join(user_counts, "user_id", "inner")
-        .groupBy(*play_keys, *user_cols, *kept, "track_id")
-        .agg(F.sum("user_rows").alias("w"))
-    )
-    song_counts = (
-        songs.where(F.col("track_id").isNotNull())
-        .groupBy("track_id", *song_cols)
-        .agg(F.count(F.lit(1)).alias("song_rows"))
-    )
-    return weights.join(song_counts, "track_id", "inner").select(
-        *play_keys,
-        *user_cols,
-        *kept,
-        "track_id",
-        *song_cols,
-        (F.col("w") * F.col("song_rows")).alias("n"),
-    )
+    return sums.join(songs, "track_id").select(*play_keys, *user_cols, *kept, "track_id", *song_cols, "n")
 
 
 def _timed(plays: DataFrame, *parts: str) -> DataFrame:
@@ -213,16 +196,13 @@ def genre_hour_kpis(plays: DataFrame, songs: DataFrame, users: DataFrame) -> Dat
         song_cols=("track_genre", "id", "duration_ms"),
     )
     n = F.col("n")
-    base = rows.groupBy(*keys, "track_id", "user_id").agg(
+    sets = rows.groupingSets(
+        [[*keys, "track_id"], [*keys, "user_id"]], *keys, "track_id", "user_id"
+    ).agg(
         F.sum(n).alias("n"),
         F.coalesce(F.sum(F.when(F.col("id").isNotNull(), n)), F.lit(0)).alias("n_id"),
         F.sum(n * F.col("duration_ms")).alias("dur_sum"),
         F.coalesce(F.sum(F.when(F.col("duration_ms").isNotNull(), n)), F.lit(0)).alias("dur_n"),
-    )
-    sets = base.groupingSets(
-        [[*keys, "track_id"], [*keys, "user_id"]], *keys, "track_id", "user_id"
-    ).agg(
-        *[F.sum(c).alias(c) for c in ("n", "n_id", "dur_sum", "dur_n")],
         F.grouping("track_id").alias("g_track"),
     )
     by_track = F.col("g_track") == 0
