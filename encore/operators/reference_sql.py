@@ -513,6 +513,55 @@ STREAMING_DEDUP_PLAYS = """
 SELECT user_id, track_id, listen_time, min(source_file) AS first_file
 FROM streams GROUP BY user_id, track_id, listen_time"""
 
+LISTENING_SESSIONS = (
+    "WITH " + PLAYS_WITH_TS + """,
+gaps AS (
+  SELECT *, lag(listen_ts) OVER (PARTITION BY user_id ORDER BY listen_ts) AS before
+  FROM plays_ts WHERE user_id IS NOT NULL AND listen_ts IS NOT NULL
+),
+numbered AS (
+  SELECT *, sum(CASE WHEN listen_ts <= before + INTERVAL 30 MINUTE THEN 0 ELSE 1 END)
+              OVER (PARTITION BY user_id ORDER BY listen_ts) AS session
+  FROM gaps
+)
+SELECT user_id, min(listen_ts) AS session_start, max(listen_ts) AS session_end, count(*) AS plays,
+       count(DISTINCT track_id) AS distinct_tracks
+FROM numbered GROUP BY user_id, session"""
+)
+
+LISTENER_RETENTION = (
+    "WITH " + PLAYS_WITH_TS + """,
+weeks AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', listen_ts) AS DATE) AS week
+  FROM plays_ts WHERE user_id IS NOT NULL AND listen_ts IS NOT NULL
+),
+cohorts AS (SELECT user_id, min(week) AS cohort_week FROM weeks GROUP BY user_id),
+sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM cohorts GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, count(*) AS listeners,
+       cohort_size, count(*) / cohort_size AS retention
+FROM weeks JOIN cohorts USING (user_id) JOIN sizes USING (cohort_week)
+GROUP BY cohort_week, week, cohort_size"""
+)
+
+PLAY_VOLUME_ALERTS = r"""
+WITH dated AS (
+  SELECT TRY_CAST(NULLIF(regexp_extract(source_file, '(^|/)landing/plays/(\d{4}-\d{2}-\d{2})/', 2), '') AS DATE) AS run_date
+  FROM streams
+),
+calendar AS (
+  SELECT CAST(unnest(generate_series(min(run_date), max(run_date), INTERVAL 1 DAY)) AS DATE) AS run_date FROM dated
+),
+counts AS (
+  SELECT c.run_date, count(d.run_date) AS plays FROM calendar c LEFT JOIN dated d USING (run_date) GROUP BY c.run_date
+),
+judged AS (
+  SELECT c.run_date, c.plays, avg(b.plays) AS usual_plays
+  FROM counts c JOIN counts b ON b.run_date BETWEEN c.run_date - 7 AND c.run_date - 1
+  GROUP BY c.run_date, c.plays HAVING count(*) = 7
+)
+SELECT *, CASE WHEN plays < usual_plays / 2 THEN 'low' ELSE 'high' END AS alert
+FROM judged WHERE plays < usual_plays / 2 OR plays > usual_plays * 2"""
+
 # Query name -> reference SQL, for every query with an exact SQL statement.
 QUERIES = {
     "genre_kpis": GENRE_KPIS,
@@ -570,6 +619,9 @@ QUERIES = {
     "dimension_load_songs": DIMENSION_LOAD_SONGS,
     "dimension_load_users": DIMENSION_LOAD_USERS,
     "csv_scan": CSV_SCAN,
+    "listening_sessions": LISTENING_SESSIONS,
+    "listener_retention": LISTENER_RETENTION,
+    "play_volume_alerts": PLAY_VOLUME_ALERTS,
     "daily_kpi_backfill": DAILY_KPI_BACKFILL,
     "streaming_genre_kpis": GENRE_KPIS,
     "streaming_hourly_kpis": HOURLY_KPIS,

@@ -21,6 +21,7 @@ from encore.operators import (
     enrich,
     files,
     kpis,
+    listening,
     paging,
     profile,
     quality,
@@ -365,6 +366,24 @@ def plays_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# ------------------------------------------------------------------ listening over time
+
+
+def listening_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Listening sessions: when, how long and how much each listener plays at a stretch."""
+    return listening.listening_sessions(t.read_streams(spark, folder))
+
+
+def listener_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many listeners who started in a week still listen in each later week."""
+    return listening.listener_retention(t.read_streams(spark, folder))
+
+
+def play_volume_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing days with far fewer or far more plays than usual."""
+    return listening.play_volume_alerts(t.read_streams(spark, folder))
+
+
 # ------------------------------------------------------------------ landing objects
 
 

@@ -53,6 +53,9 @@ JOBS = [
     (reports.catalogue_duplicates, sql.CATALOGUE_DUPLICATES),
     (reports.user_conflicts, sql.USER_CONFLICTS),
     (reports.plays_quarantine, sql.PLAYS_QUARANTINE),
+    (reports.listening_sessions, sql.LISTENING_SESSIONS),
+    (reports.listener_retention, sql.LISTENER_RETENTION),
+    (reports.play_volume_alerts, sql.PLAY_VOLUME_ALERTS),
     (reports.archive_keys, sql.ARCHIVE_KEYS),
     (reports.json_records, sql.JSON_RECORDS),
     (reports.format_records, sql.FORMAT_RECORDS),
