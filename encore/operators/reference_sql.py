@@ -509,6 +509,12 @@ FROM enriched_ts WHERE listen_ts IS NOT NULL AND track_genre IS NOT NULL
 GROUP BY 1, 2 ORDER BY 1, 2"""
 )
 
+WATERMARKED_HOURLY_PLAYS = (
+    "WITH " + PLAYS_WITH_TS + """
+SELECT date_trunc('hour', listen_ts) AS window_start, count(*) AS plays
+FROM plays_ts WHERE listen_ts IS NOT NULL GROUP BY 1"""
+)
+
 STREAMING_DEDUP_PLAYS = """
 SELECT user_id, track_id, listen_time, min(source_file) AS first_file
 FROM streams GROUP BY user_id, track_id, listen_time"""
@@ -626,5 +632,6 @@ QUERIES = {
     "streaming_genre_kpis": GENRE_KPIS,
     "streaming_hourly_kpis": HOURLY_KPIS,
     "windowed_genre_plays": WINDOWED_GENRE_PLAYS,
+    "watermarked_hourly_plays": WATERMARKED_HOURLY_PLAYS,
     "streaming_dedup_plays": STREAMING_DEDUP_PLAYS,
 }

@@ -159,9 +159,20 @@ def daily_genre_kpis_by_file_date(plays: DataFrame, songs: DataFrame, users: Dat
     return weighted.genre_kpis_by(dated, songs, users, "run_date")
 
 
-def load_daily_genre_kpis(result: DataFrame, target: str) -> None:
-    """Write KPI rows partitioned by run_date; a rerun replaces only its dates."""
-    sink.overwrite_partitions(result, target, "run_date")
+def load_daily_genre_kpis(result: DataFrame, days: DataFrame, target: str) -> None:
+    """Replace the KPI rows of ``days`` (one column, run_date) in the target table.
+
+    Each day gets a row without a genre besides its KPI rows. So a day that now
+    has no plays is written too, and loses its old rows; readers leave that
+    row out (``read_daily_genre_kpis``).
+    """
+    marks = days.select("run_date").distinct()
+    sink.overwrite_partitions(result.unionByName(marks, allowMissingColumns=True), target, "run_date")
+
+
+def read_daily_genre_kpis(spark: SparkSession, target: str) -> DataFrame:
+    """The KPI rows of every loaded day."""
+    return spark.read.parquet(target).where(F.col("track_genre").isNotNull())
 
 
 def daily_kpi_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,15 +181,13 @@ def daily_kpi_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
     plays = t.read_streams(spark, folder)
     songs, users = t.read_songs(spark, folder), t.read_users(spark, folder)
     target = run_folder(spark, "daily_genre_kpis")
-    result = daily_genre_kpis_by_file_date(plays, songs, users)
-    load_daily_genre_kpis(result, target)
-    first_day = spark.read.parquet(target).agg(F.min("run_date")).first()[0]
-    if first_day is not None:
-        rerun = daily_genre_kpis_by_file_date(
-            plays.where(file_date("source_file") == F.lit(first_day)), songs, users
-        )
-        load_daily_genre_kpis(rerun, target)
-    return spark.read.parquet(target).select(
+    days = plays.select(file_date("source_file").alias("run_date")).where(F.col("run_date").isNotNull())
+    load_daily_genre_kpis(daily_genre_kpis_by_file_date(plays, songs, users), days, target)
+    first_day = days.agg(F.min("run_date").alias("run_date")).where(F.col("run_date").isNotNull())
+    for day in first_day.collect():
+        of_day = plays.where(file_date("source_file") == F.lit(day.run_date))
+        load_daily_genre_kpis(daily_genre_kpis_by_file_date(of_day, songs, users), first_day, target)
+    return read_daily_genre_kpis(spark, target).select(
         F.col("run_date").cast("date").alias("run_date"),
         "track_genre",
         "listen_count",

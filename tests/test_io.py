@@ -100,10 +100,10 @@ def test_daily_reload_replaces_only_its_own_day(spark):
     day = F.to_date(F.lit("2024-06-01"))
     first = spark.createDataFrame([("2024-06-01", "pop", 1), ("2024-06-02", "pop", 2)], "run_date STRING, track_genre STRING, n INT")
     first = first.withColumn("run_date", F.to_date("run_date"))
-    loads.load_daily_genre_kpis(first, path)
+    loads.load_daily_genre_kpis(first, first, path)
     rerun = spark.createDataFrame([("pop", 10)], "track_genre STRING, n INT").withColumn("run_date", day)
-    loads.load_daily_genre_kpis(rerun, path)
-    got = sorted((str(r.run_date), r.n) for r in spark.read.parquet(path).collect())
+    loads.load_daily_genre_kpis(rerun, rerun, path)
+    got = sorted((str(r.run_date), r.n) for r in loads.read_daily_genre_kpis(spark, path).collect())
     assert got == [("2024-06-01", 10), ("2024-06-02", 2)]
 
 

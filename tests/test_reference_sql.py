@@ -71,6 +71,7 @@ JOBS = [
     (streaming_reports.streaming_genre_kpis, sql.GENRE_KPIS),
     (streaming_reports.streaming_hourly_kpis, sql.HOURLY_KPIS),
     (streaming_reports.windowed_genre_plays, sql.WINDOWED_GENRE_PLAYS),
+    (streaming_reports.watermarked_hourly_plays, sql.WATERMARKED_HOURLY_PLAYS),
     (streaming_reports.streaming_dedup_plays, sql.STREAMING_DEDUP_PLAYS),
 ]
 
