@@ -25,7 +25,7 @@ def _norm(value):
         return None
     if isinstance(value, float):
         if math.isnan(value):
-            return None
+            return "NaN"  # differs from NULL, and equals itself
         return float(f"{value:.9g}")
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
