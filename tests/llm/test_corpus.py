@@ -104,6 +104,23 @@ def test_fingerprints_follow_edits(spark):
     assert row.deleted and row.inserted and row.same == 1 and not row.equal
 
 
+def assert_near(spark, pairs):
+    """The likeness of each (text, text, true share) is within three standard errors."""
+    df = spark.createDataFrame(pairs, "one string, two string, share double")
+    near = fingerprint.likeness(fingerprint.fingerprint(df.one), fingerprint.fingerprint(df.two))
+    for r in df.select("share", near.alias("near")).collect():
+        assert abs(r.near - r.share) <= 0.6 * (1 - r.share)
+
+
+def own_sentences(name, n):
+    return "".join(f"{name}{i}. " for i in range(n))
+
+
+def test_likeness_counts_repeated_sentences(spark):
+    same = own_sentences("a", 40)
+    assert_near(spark, [("x. " * 60 + same, "x. " * 20 + same, 0.75), (same + "x. " * 40, same + "y. " * 40, 0.5)])
+
+
 @pytest.mark.parametrize("lengths", [{}, {2048: 10**9, 1: 5}, {1025: 10**6, 1023: 10**6}, {n: 1 + n % 7 for n in range(1, 2049)}])
 def test_plans_place_every_piece_with_little_waste(lengths):
     placed, sequences = Counter(), 0
