@@ -121,6 +121,11 @@ def test_likeness_counts_repeated_sentences(spark):
     assert_near(spark, [("x. " * 60 + same, "x. " * 20 + same, 0.75), (same + "x. " * 40, same + "y. " * 40, 0.5)])
 
 
+def test_likeness_holds_for_very_long_texts(spark):
+    half = own_sentences("a", 20_000)
+    assert_near(spark, [(half + own_sentences("b", 20_000), half, 2 / 3)])
+
+
 @pytest.mark.parametrize("lengths", [{}, {2048: 10**9, 1: 5}, {1025: 10**6, 1023: 10**6}, {n: 1 + n % 7 for n in range(1, 2049)}])
 def test_plans_place_every_piece_with_little_waste(lengths):
     placed, sequences = Counter(), 0
