@@ -3,6 +3,7 @@ r"""Chat formatting that reads back exactly.
 A formatted conversation is a run of turns, each ``### role: text`` closed by
 a line ``</turn>``. A text may hold these control strings itself: one
 backslash before such a string marks it as text, and the reader removes one.
+A colon in a role is written as ``%3A``, and a percent sign as ``%25``.
 The formatter reads every turn that it has written back with that reader and
 escapes the turns that come back changed.
 """
@@ -27,6 +28,14 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"\\" + CONTROL, "$1")
 
 
+def _write_role(role: Column) -> Column:
+    return F.replace(F.replace(role, F.lit("%"), F.lit("%25")), F.lit(":"), F.lit("%3A"))
+
+
+def _read_role(role: Column) -> Column:
+    return F.replace(F.replace(role, F.lit("%3A"), F.lit(":")), F.lit("%25"), F.lit("%"))
+
+
 def _render(role: Column, text: Column) -> Column:
     return F.concat(F.lit(START), role, F.lit(": "), text, F.lit(CLOSE))
 
@@ -45,13 +54,13 @@ def _marked_turns(formatted: Column) -> Column:
 def read_turns(formatted: Column) -> Column:
     """Parse a formatted conversation into an array of (role, text).
 
-    The role ends at the first ": "; roles hold no such string, because the
-    formatter replaces colons in them.
+    The role ends at the first ": "; written roles hold no such string, because
+    the formatter encodes colons in them.
     """
     return F.transform(
         _marked_turns(formatted),
         lambda t: F.struct(
-            unescape(F.substring_index(t, ": ", 1)).alias("role"),
+            _read_role(unescape(F.substring_index(t, ": ", 1))).alias("role"),
             unescape(F.substr(t, F.locate(": ", t) + 2)).alias("text"),
         ),
     )
@@ -59,8 +68,9 @@ def read_turns(formatted: Column) -> Column:
 
 def format_turn(turn: Column) -> Column:
     """Write one turn plainly if it reads back unchanged, and escaped otherwise."""
-    plain = _render(turn.role, turn.text)
-    escaped = _render(escape(turn.role), escape(turn.text))
+    role = _write_role(turn.role)
+    plain = _render(role, turn.text)
+    escaped = _render(escape(role), escape(turn.text))
     same = lambda written: F.coalesce(read_turns(written) == F.array(F.struct(turn.role.alias("role"), turn.text.alias("text"))), F.lit(False))
     failed = F.raise_error(F.concat(F.lit("a turn does not read back: "), turn.text)).cast("string")
     return F.when(same(plain), plain).when(same(escaped), escaped).otherwise(failed)
@@ -71,13 +81,12 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> Data
 
     ``turns`` holds conv_id, turn, role and text; other columns are ignored.
     Rows are taken by turn, NULL turns first, and rows that share a turn by
-    role and text; repeated rows stay. A NULL role or text counts as empty,
-    and a colon in a role becomes a full-width colon. Returns conv_id,
-    formatted and loss_spans: start (from 1) and length, in code points, of
-    each text of ``loss_role`` within formatted. Empty tables give no rows.
+    role and text; repeated rows stay. A NULL role or text counts as empty.
+    Returns conv_id, formatted and loss_spans: start (from 1) and length, in
+    code points, of each text of ``loss_role`` within formatted.
+    Empty tables give no rows.
     """
-    role = F.replace(F.coalesce("role", F.lit("")), F.lit(":"), F.lit("："))
-    turn = F.struct("turn", role.alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     gathered = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
     written = gathered.withColumn(
         "written", F.transform("turns", lambda t: F.struct(t.role.alias("role"), format_turn(t).alias("line")))

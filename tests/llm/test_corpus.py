@@ -85,6 +85,7 @@ def test_conversations_read_back(spark):
     parts = ["### ", "</turn>", "\\", "\n", "#", "### user: ", "a", ": ", "$1", "😀", " "]
     rows = [(c, t, rng.choice(["user", "assistant", "</turn>"]), "".join(rng.choices(parts, k=rng.randint(0, 9)))) for c in range(300) for t in range(3)]
     rows += [(300, None, None, None), (300, 1, "assistant", "b"), (300, 1, "assistant", "b")]
+    rows += [(301, i, role, ": c") for i, role in enumerate(["a: b", ":", "a：b", "%3A", "%253A:", "\\: ### "])]
     turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
     want = defaultdict(list)
     for c, _, role, text in rows:
