@@ -23,7 +23,8 @@ from encore.llm.store import save
 
 FAN_OUT = 8
 LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
-STEPS = "array<struct<left: string, right: string>>"
+# The digests left and right of a node in its run, as bytes one after another.
+STEP = "struct<left: binary, right: binary>"
 # monotonically_increasing_id keeps the row number within a partition in this many bits.
 ROW_BITS = 33
 
@@ -51,8 +52,13 @@ def _in_order(leaves: DataFrame, order: str) -> DataFrame:
     return ranges.join(pieces, ["tree", "part"]).withColumn("place", F.col("at") + F.col("shift")).drop("part", "at", "shift")
 
 
+def _text(digests: Column | str) -> Column:
+    """Digests, one after another, as hexadecimal text."""
+    return F.lower(F.hex(digests))
+
+
 def _beside(nodes: DataFrame, fan_out: int) -> DataFrame:
-    """Add to each node (tree, place, n, digest) what stands left and right of it in its run."""
+    """Add to each node (tree, place, digest and more) the digests left and right of it in its run."""
     slot = F.col("place") % fan_out
     if fan_out == 2:
         asking = nodes.withColumn("sibling", F.col("place").bitwiseXOR(F.lit(1)))
@@ -61,38 +67,37 @@ def _beside(nodes: DataFrame, fan_out: int) -> DataFrame:
         siblings = F.transform(offsets, lambda o: F.col("place") - slot + (slot + o) % fan_out)
         asking = nodes.withColumn("sibling", F.explode(siblings))
     siblings = nodes.select("tree", F.col("place").alias("sibling"), F.col("digest").alias("other"))
-    found = F.when(F.col("other").isNotNull(), F.struct("sibling", "other"))
-    runs = asking.select("tree", "place", "sibling").join(siblings, ["tree", "sibling"], "left")
-    runs = runs.groupBy("tree", "place").agg(F.array_sort(F.collect_list(found)).alias("others"))  # under fan_out each
-    side = lambda keep: F.array_join(F.transform(F.filter("others", keep), lambda s: s.other), "")
+    runs = asking.select("tree", "place", "sibling").join(siblings, ["tree", "sibling"])
+    runs = runs.groupBy("tree", "place").agg(F.array_sort(F.collect_list(F.struct("sibling", "other"))).alias("others"))  # under fan_out each
+    side = lambda keep: F.aggregate(F.filter("others", keep), F.lit(b""), lambda all, s: F.concat(all, s.other))
     left, right = side(lambda s: s.sibling < F.col("place")), side(lambda s: s.sibling > F.col("place"))
     runs = runs.select("tree", "place", F.struct(left.alias("left"), right.alias("right")).alias("beside"))
-    return nodes.join(runs, ["tree", "place"])
+    alone = F.struct(F.lit(b"").alias("left"), F.lit(b"").alias("right"))
+    return nodes.join(runs, ["tree", "place"], "left").withColumn("beside", F.coalesce("beside", alone))
 
 
 def _levels(leaves: DataFrame, fan_out: int) -> list[DataFrame]:
-    """The levels of all trees from the leaves (tree, place, n, digest) up; n is a tree's nodes on the level, 1 at its root."""
-    levels, nodes = [], leaves.select("tree", "place", "n", "digest")
+    """The levels of all trees from the leaves (tree, place, n, digest and more) up; n is a tree's nodes on the level, 1 at its root."""
+    levels, nodes = [], leaves
     width = leaves.agg(F.max("n")).first()[0] or 0
     while width > 1:
         grown = _beside(nodes.where("n > 1"), fan_out)
         levels.append(save(grown.unionByName(nodes.where("n = 1"), allowMissingColumns=True), "manifest_level"))
         first = levels[-1].where((F.col("n") > 1) & (F.col("place") % fan_out == 0))
-        up = lambda c: F.ceil(F.col(c) / fan_out).alias(c)
-        nodes = first.select("tree", up("place"), up("n"), F.sha2(F.concat("digest", "beside.right"), 256).alias("digest"))
+        whole = F.unhex(F.sha2(_text(F.concat("digest", "beside.right")), 256))
+        nodes = first.select("tree", *[F.ceil(F.col(c) / fan_out).alias(c) for c in ("place", "n")], whole.alias("digest"))
         width = -(-width // fan_out)
-    no_siblings = F.lit(None).cast("struct<left: string, right: string>")
-    return [*levels, save(nodes.withColumn("beside", no_siblings), "manifest_level")]
+    return [*levels, save(nodes.withColumn("beside", F.lit(None).cast(STEP)), "manifest_level")]
 
 
 def _ways_up(levels: list[DataFrame], roots: DataFrame, fan_out: int) -> DataFrame:
-    """Per leaf, its tree's row in ``roots``, with the steps up to the root put ahead of those there."""
-    columns = ["tree", "place", *roots.drop("tree").columns]
+    """The leaves, each with its tree's row in ``roots`` and the steps up to the root put ahead of those there."""
     above = None
     for level in reversed(levels):
+        columns = level.drop("n", "beside").columns + roots.drop("tree").columns
         ways = level.where("n = 1").join(roots, "tree").select(columns)
         if above is not None:
-            parents = save(above, "manifest_ways").withColumnRenamed("place", "parent")
+            parents = save(above.drop("digest"), "manifest_ways").withColumnRenamed("place", "parent")
             children = level.where("n > 1").withColumn("parent", F.floor(F.col("place") / fan_out))
             children = children.join(parents, ["tree", "parent"])
             ways = ways.union(children.withColumn("steps", F.concat(F.array("beside"), "steps")).select(columns))
@@ -119,32 +124,31 @@ def build_manifest(
     the leaf up) and the columns named in ``carry``. An empty table has no rows.
     """
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
-    kept = F.struct(F.col(order).alias("order"), *[F.col(c).alias(f"carry{i}") for i, c in enumerate(carry)])
-    leaves = documents.select(tree.alias("tree"), F.col(order).alias("order"), leaf_digest(columns).alias("digest"), kept.alias("kept"))
-    leaves = save(_in_order(leaves, "order"), "manifest_leaves")
-    levels = _levels(leaves, fan_out)
+    kept = F.struct(*[F.col(c).alias(f"carry{i}") for i, c in enumerate([order, *carry])])
+    digest = F.unhex(leaf_digest(columns)).alias("digest")
+    leaves = documents.select(tree.alias("tree"), F.col(order).alias("order"), digest, kept.alias("kept"))
+    levels = _levels(save(_in_order(leaves, "order").drop("order"), "manifest_leaves"), fan_out)
 
-    subroots = levels[0].where("n = 1")
+    subroots = levels[0].where("n = 1").select("tree", "digest")
     for level in levels[1:]:
-        subroots = subroots.union(level.where("n = 1"))
+        subroots = subroots.union(level.where("n = 1").select("tree", "digest"))
     subroots = subroots.select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest")
-    subroots = save(_in_order(subroots, "name"), "manifest_subroots")
-    top = _levels(subroots, fan_out)
-    root = top[-1].select("tree", F.col("digest").alias("root"), F.array().cast(STEPS).alias("steps"))
-    trees = _ways_up(top, root, fan_out).join(subroots, ["tree", "place"])
-    trees = save(trees.select(F.col("name").alias("tree"), F.col("digest").alias("subroot"), "root", "steps"), "manifest_trees")
+    top = _levels(save(_in_order(subroots, "name"), "manifest_subroots"), fan_out)
+    root = top[-1].select("tree", F.col("digest").alias("root"), F.array().cast(f"array<{STEP}>").alias("steps"))
+    trees = _ways_up(top, root, fan_out).select(F.col("name").alias("tree"), F.col("digest").alias("subroot"), "root", "steps")
 
-    proven = leaves.join(_ways_up(levels, trees, fan_out), ["tree", "place"])
-    carried = [F.col(f"kept.carry{i}").alias(c) for i, c in enumerate(carry)]
-    return proven.select(F.col("kept.order").alias(order), F.col("digest").alias("leaf"), "subroot", "root", "steps", *carried)
+    proven = _ways_up(levels, save(trees, "manifest_trees"), fan_out)
+    names = [order, "leaf", "subroot", "root", "steps", *carry]
+    digests = [_text(c) for c in ("digest", "subroot", "root")]
+    return proven.select("kept.carry0", *digests, "steps", *[f"kept.carry{i + 1}" for i in range(len(carry))]).toDF(*names)
 
 
 def proof_digest(steps: str = "steps") -> Column:
     """SHA-256 of all digests of a proof, from the leaf up and left to right."""
-    return F.sha2(F.array_join(F.transform(steps, lambda s: F.concat(s.left, s.right)), ""), 256)
+    return F.sha2(F.array_join(F.transform(steps, lambda s: _text(F.concat(s.left, s.right))), ""), 256)
 
 
 def folded_root(leaf: str | Column, steps: str = "steps") -> Column:
     """The root that follows from a leaf's digest and its proof; it differs from the true one if the row was changed."""
     start = F.col(leaf) if isinstance(leaf, str) else leaf
-    return F.aggregate(steps, start, lambda digest, s: F.sha2(F.concat(s.left, digest, s.right), 256))
+    return F.aggregate(steps, start, lambda digest, s: F.sha2(F.concat(_text(s.left), digest, _text(s.right)), 256))

@@ -57,7 +57,7 @@ def test_manifest_matches_plain_trees(spark, fan_out):
         for row, proof in zip(members[lang], trees[lang][1]):
             one = got[row[0]]
             assert (one.leaf, one.subroot, one.root, one.tree) == (leaf(row), trees[lang][0], root, "clash")
-            assert [tuple(s) for s in one.steps] == proof + way
+            assert [(s.left.hex(), s.right.hex()) for s in one.steps] == proof + way
 
 
 def test_changed_rows_do_not_fold_to_the_root(spark):
