@@ -4,8 +4,8 @@
     python -m encore hourly_kpis /data/tables --show 24
     python -m encore --list
 
-The job name is a function of ``encore.plans.reports``, ``loads`` or
-``streaming_reports`` taking (spark, tables_folder). With ``--out`` the
+The job name is a function of ``encore.plans.reports``, ``loads``,
+``plays_load`` or ``streaming_reports`` taking (spark, tables_folder). With ``--out`` the
 result is written as Parquet (or CSV with ``--format csv``); otherwise the
 first rows are shown.
 """
@@ -17,7 +17,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from encore.plans import loads, reports, streaming_reports
+from encore.plans import loads, plays_load, reports, streaming_reports
 from encore.session import apply_recommended_conf
 from encore.sinks.files import write_csv
 
@@ -25,7 +25,7 @@ from encore.sinks.files import write_csv
 def jobs() -> dict[str, object]:
     """Every public job of the plan modules that takes (spark, folder)."""
     found = {}
-    for module in (reports, loads, streaming_reports):
+    for module in (reports, loads, plays_load, streaming_reports):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

@@ -29,20 +29,28 @@ def _epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
-def parse_listen_time(col: Column | str) -> Column:
-    """Parse play time text into a TIMESTAMP_NTZ, or NULL when it is not valid.
+def play_micros(col: Column | str) -> Column:
+    """Microseconds from 1970 to the wall-clock time of play time text, or NULL when it is not valid.
 
     One regular-expression test checks the layout. Text without a zone then
     gets ``Z`` appended, so Spark's own timestamp cast reads every value as an
     instant, applying any stated offset and rejecting dates and times that do
-    not exist (June 31, hour 24, second 60). The instant is written back as
-    its UTC wall-clock time. No time zone setting of the session is involved.
+    not exist (June 31, hour 24, second 60).
     """
     text = strip_space(F.col(col) if isinstance(col, str) else col)
     zoned = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
     instant = F.when(zoned, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")
-    wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch_ntz())
-    return F.when(text.rlike(TIME_PATTERN), wall_clock).cast("timestamp_ntz")
+    return F.when(text.rlike(TIME_PATTERN), F.unix_micros(instant))
+
+
+def wall_clock(micros: Column) -> Column:
+    """Microseconds since 1970 as a TIMESTAMP_NTZ. No time zone setting of the session is involved."""
+    return F.timestamp_add("MICROSECOND", micros, _epoch_ntz()).cast("timestamp_ntz")
+
+
+def parse_listen_time(col: Column | str) -> Column:
+    """Parse play time text into a TIMESTAMP_NTZ, its UTC wall-clock time, or NULL when it is not valid."""
+    return wall_clock(play_micros(col))
 
 
 def listen_hour(ts: Column | str) -> Column:

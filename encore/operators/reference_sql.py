@@ -535,6 +535,48 @@ SELECT user_id, min(listen_ts) AS session_start, max(listen_ts) AS session_end,
 FROM numbered GROUP BY user_id, session"""
 )
 
+PEAK_CONCURRENT_LISTENERS = (
+    "WITH " + PLAYS_WITH_TS + """,
+lengths AS (
+  SELECT track_id, max(duration_ms) AS ms FROM songs
+  WHERE duration_ms BETWEEN 1 AND 86400000 GROUP BY track_id
+),
+spans AS (
+  SELECT DISTINCT user_id, listen_ts AS start_ts, listen_ts + to_milliseconds(ms) AS end_ts
+  FROM plays_ts JOIN lengths USING (track_id) WHERE user_id IS NOT NULL AND listen_ts IS NOT NULL
+),
+-- The count can only rise when a play starts, so those moments and the full hours are enough.
+moments AS (
+  SELECT start_ts AS moment FROM spans
+  UNION
+  SELECT unnest(generate_series(date_trunc('hour', start_ts), end_ts - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) FROM spans
+),
+counts AS (
+  SELECT moment, count(DISTINCT user_id) AS listeners
+  FROM moments JOIN spans ON start_ts <= moment AND moment < end_ts GROUP BY moment
+)
+SELECT date_trunc('hour', moment) AS hour_start, max(listeners) AS peak_listeners,
+       arg_min(moment, (-listeners, moment)) AS peak_at
+FROM counts GROUP BY hour_start"""
+)
+
+GENRE_AUDIENCE_OVERLAP = (
+    "WITH " + ENRICHED_TS + """,
+audience AS (
+  SELECT DISTINCT track_genre, user_id FROM enriched_ts
+  WHERE track_genre IS NOT NULL AND listen_date BETWEEN DATE '2024-06-08' AND DATE '2024-06-21'
+),
+sizes AS (SELECT track_genre, count(*) AS n FROM audience GROUP BY track_genre),
+shared AS (
+  SELECT a.track_genre AS genre_a, b.track_genre AS genre_b, count(*) AS n
+  FROM audience a JOIN audience b ON a.user_id = b.user_id AND a.track_genre < b.track_genre GROUP BY ALL
+)
+SELECT a.track_genre AS genre_a, b.track_genre AS genre_b, a.n AS listeners_a, b.n AS listeners_b,
+       COALESCE(s.n, 0) AS shared_listeners
+FROM sizes a JOIN sizes b ON a.track_genre < b.track_genre
+LEFT JOIN shared s ON s.genre_a = a.track_genre AND s.genre_b = b.track_genre"""
+)
+
 LISTENER_RETENTION = (
     "WITH " + PLAYS_WITH_TS + """,
 weeks AS (
@@ -627,6 +669,8 @@ QUERIES = {
     "csv_scan": CSV_SCAN,
     "listening_sessions": LISTENING_SESSIONS,
     "listener_retention": LISTENER_RETENTION,
+    "peak_concurrent_listeners": PEAK_CONCURRENT_LISTENERS,
+    "genre_audience_overlap": GENRE_AUDIENCE_OVERLAP,
     "play_volume_alerts": PLAY_VOLUME_ALERTS,
     "daily_kpi_backfill": DAILY_KPI_BACKFILL,
     "streaming_genre_kpis": GENRE_KPIS,

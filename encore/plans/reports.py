@@ -10,6 +10,7 @@ checkpoint folder.
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +18,18 @@ from pyspark.sql import functions as F
 from encore.functions.paths import is_play_file
 from encore.operators import (
     approx,
+    audience,
     cleaning,
+    concurrency,
     enrich,
     files,
+    influence,
     kpis,
     listening,
     paging,
     profile,
     quality,
+    recommend,
     records,
     warehouse,
     weighted,
@@ -384,6 +389,43 @@ def play_volume_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return listening.play_volume_alerts(t.read_streams(spark, folder))
 
 
+def peak_concurrent_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour, the largest number of people listening at the same moment."""
+    return concurrency.peak_concurrent_listeners(t.read_streams(spark, folder), t.read_songs(spark, folder))
+
+
+def track_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """How much listening flows to each track from the tracks played before it."""
+    return influence.track_influence(t.read_streams(spark, folder))
+
+
+def track_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten new tracks for each listener, learned from all but the last days' plays.
+
+    The hits in those last days, and those of suggesting the most played
+    tracks instead, are logged and written to a table beside the suggestions.
+    """
+    learned, later = recommend.split_by_time(recommend.timed_plays(t.read_streams(spark, folder)))
+    out = run_folder(spark, "track_recommendations")
+    found = []
+    for method, suggested in zip(("model", "most played"), recommend.recommend(learned)):
+        path = f"{out}/{method.replace(' ', '_')}"
+        suggested.write.parquet(path)
+        found.append((method, recommend.hits(spark.read.schema(suggested.schema).parquet(path), later)))
+    log.info("suggested tracks that were played later: %s", found)
+    spark.createDataFrame(found, "method string, hits long").write.parquet(f"{out}/hits")
+    return spark.read.schema("user_id BIGINT, rank INT, track_id STRING").parquet(f"{out}/model")
+
+
+def genre_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Listeners shared by every two genres from 8 to 21 June 2024, from stored daily summaries."""
+    plays, songs, users = t.read_streams(spark, folder), t.read_songs(spark, folder), t.read_users(spark, folder)
+    path = run_folder(spark, "genre_audiences")
+    audience.add_daily_audiences(audience.daily_audiences(plays, songs, users), path)
+    summaries = spark.read.schema(audience.SUMMARIES).parquet(path)
+    return audience.genre_audience_overlap(summaries, date(2024, 6, 8), date(2024, 6, 21))
+
+
 # ------------------------------------------------------------------ landing objects
 
 

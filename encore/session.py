@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit the jobs at any scale: adaptive execution re-plans joins
 # from runtime sizes, merges small shuffle partitions and splits skewed ones.
@@ -42,3 +42,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the shared checkpoint folder for one run of a job."""
     return f"{checkpoint_dir(spark)}/encore/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a folder of its own that all executors share, and read it back.
+
+    What follows starts from these rows: they are computed once, and a lost
+    executor costs no more than its running tasks.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

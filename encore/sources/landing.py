@@ -107,16 +107,19 @@ def parse_fields(text: Column) -> Column:
     return F.when(F.instr(text, '"') > 0, quoted).otherwise(F.split(text, ",", -1))
 
 
-def bind_by_header(lines: DataFrame, columns: Sequence[str] = PLAY_FILE_COLUMNS) -> DataFrame:
+def bind_by_header(
+    lines: DataFrame, columns: Sequence[str] = PLAY_FILE_COLUMNS, carry: Sequence[str] = ()
+) -> DataFrame:
     """Parse data lines (path, header, text) into typed play rows.
 
     Each column is taken from the field at its name's place in the file's
     header, NULL when the file lacks it. Empty fields and ``NA`` are NULL;
-    user_id is a 64-bit integer (NULL when not a number).
+    user_id is a 64-bit integer (NULL when not a number). Columns of ``lines``
+    named in ``carry`` are kept.
     """
     names = header_names(F.col("header"))
     fields = parse_fields(F.col("text"))
-    staged = lines.select("path", names.alias("names"), fields.alias("fields"))
+    staged = lines.select("path", names.alias("names"), fields.alias("fields"), *carry)
     out = []
     for name in columns:
         pos = F.array_position(F.col("names"), name)
@@ -125,7 +128,7 @@ def bind_by_header(lines: DataFrame, columns: Sequence[str] = PLAY_FILE_COLUMNS)
         if name == "user_id":
             value = value.try_cast("bigint")
         out.append(value.alias(name))
-    return staged.select(*out, F.col("path").alias("source_file"))
+    return staged.select(*out, F.col("path").alias("source_file"), *carry)
 
 
 def object_lines(objects: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -56,6 +56,8 @@ JOBS = [
     (reports.listening_sessions, sql.LISTENING_SESSIONS),
     (reports.listener_retention, sql.LISTENER_RETENTION),
     (reports.play_volume_alerts, sql.PLAY_VOLUME_ALERTS),
+    (reports.peak_concurrent_listeners, sql.PEAK_CONCURRENT_LISTENERS),
+    (reports.genre_audience_overlap, sql.GENRE_AUDIENCE_OVERLAP),
     (reports.archive_keys, sql.ARCHIVE_KEYS),
     (reports.json_records, sql.JSON_RECORDS),
     (reports.format_records, sql.FORMAT_RECORDS),
