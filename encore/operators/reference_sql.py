@@ -560,6 +560,15 @@ SELECT date_trunc('hour', moment) AS hour_start, max(listeners) AS peak_listener
 FROM counts GROUP BY hour_start"""
 )
 
+LISTENING_CUBE = (
+    "WITH " + ENRICHED_TS + """
+SELECT listen_date, user_country, track_genre, count(*) AS plays, count(DISTINCT user_id) AS unique_listeners
+FROM enriched_ts GROUP BY CUBE (listen_date, user_country, track_genre)
+HAVING (GROUPING(listen_date) = 1 OR listen_date IS NOT NULL)
+  AND (GROUPING(user_country) = 1 OR user_country IS NOT NULL)
+  AND (GROUPING(track_genre) = 1 OR track_genre IS NOT NULL) AND count(*) > 0"""
+)
+
 GENRE_AUDIENCE_OVERLAP = (
     "WITH " + ENRICHED_TS + """,
 audience AS (
@@ -670,6 +679,7 @@ QUERIES = {
     "listening_sessions": LISTENING_SESSIONS,
     "listener_retention": LISTENER_RETENTION,
     "peak_concurrent_listeners": PEAK_CONCURRENT_LISTENERS,
+    "listening_cube": LISTENING_CUBE,
     "genre_audience_overlap": GENRE_AUDIENCE_OVERLAP,
     "play_volume_alerts": PLAY_VOLUME_ALERTS,
     "daily_kpi_backfill": DAILY_KPI_BACKFILL,

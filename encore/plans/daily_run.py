@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from encore import schemas
 from encore.functions.paths import is_play_file
 from encore.operators import warehouse, weighted
-from encore.plans.loads import append_kpi_rows, create_kpi_table
+from encore.plans.loads import create_run_table, load_kpi_rows
 from encore.sources.landing import landing_manifest
-from encore.streaming.landing import parse_batch, play_line_stream, start_batches, write_partition
+from encore.streaming.landing import load_hidden_files, parse_batch, play_line_stream, start_batches, write_partition
 
 
 @dataclass
@@ -65,12 +65,14 @@ def daily_kpi_run(
 
     Returns the KPI rows this run appended (none when the gate skipped the
     run or no new file arrived). The KPI table is created with its ten
-    columns if absent; rows are appended, never replaced.
+    columns if absent; the rows of earlier runs are never touched, and a run
+    that is retried after its append replaces its own rows.
     """
     empty = spark.createDataFrame([], schemas.KPI_METRICS)
     if not inputs_ready(spark, bucket, songs, users):
         return empty
-    create_kpi_table(spark, paths.kpi_table)
+    # An empty partitioned table: its folder, to which each run adds its own partition.
+    create_run_table(spark, paths.kpi_table)
     staged_plays, staged = f"{paths.checkpoint}/plays", f"{paths.checkpoint}/runs"
     loaded: list[int] = []
 
@@ -80,9 +82,10 @@ def daily_kpi_run(
         # append reads the same rows, and a lost executor costs a re-read
         # rather than a re-parse of the run.
         plays = stage(parse_batch(batch), f"{staged_plays}/run_id={batch_id}")
-        append_kpi_rows(stage(kpi_rows(plays, songs, users), f"{staged}/run_id={batch_id}"), paths.kpi_table)
+        load_kpi_rows(stage(kpi_rows(plays, songs, users), f"{staged}/run_id={batch_id}"), paths.kpi_table, str(batch_id))
         loaded.append(batch_id)
 
+    load_hidden_files(spark, bucket, handle, f"{paths.checkpoint}/source")
     lines = play_line_stream(spark, bucket, archive_dir=paths.archive)
     start_batches(lines, handle, f"{paths.checkpoint}/source").awaitTermination()
     if not loaded:
@@ -109,5 +112,6 @@ def incremental_kpi_load(
         plays = stage(parse_batch(batch), f"{staged_plays}/run_id={batch_id}")
         write_partition(kpi_rows(plays, songs, users), table_path, batch_id)
 
+    load_hidden_files(spark, bucket, handle, f"{checkpoint_path}/source")
     lines = play_line_stream(spark, bucket, max_files_per_trigger=files_per_batch)
     start_batches(lines, handle, f"{checkpoint_path}/source").awaitTermination()

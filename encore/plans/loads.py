@@ -78,6 +78,17 @@ def load_kpi_rows(rows: DataFrame, path: str, run_id: str) -> None:
     sink.overwrite_partitions(keyed, path, "run_id")
 
 
+def create_run_table(spark: SparkSession, path: str) -> None:
+    """Create an empty KPI table for ``load_kpi_rows`` at ``path`` unless it exists."""
+    rows = spark.createDataFrame([], schemas.KPI_METRICS).withColumn("run_id", F.lit(""))
+    rows.write.mode("ignore").partitionBy("run_id").parquet(path)
+
+
+def read_kpi_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The ten KPI columns of all runs loaded by ``load_kpi_rows``."""
+    return spark.read.schema(f"{schemas.KPI_METRICS.simpleString()[7:-1].replace(':', ' ')}, run_id string").parquet(path).drop("run_id")
+
+
 def genre_kpi_append_job(spark: SparkSession, folder: str) -> DataFrame:
     """Create an empty KPI table, append the genre rows, return the table."""
     genre = weighted.genre_kpis(

@@ -21,6 +21,7 @@ from encore.operators import (
     audience,
     cleaning,
     concurrency,
+    cube,
     enrich,
     files,
     influence,
@@ -30,6 +31,7 @@ from encore.operators import (
     profile,
     quality,
     recommend,
+    recordings,
     records,
     warehouse,
     weighted,
@@ -426,6 +428,16 @@ def genre_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return audience.genre_audience_overlap(summaries, date(2024, 6, 8), date(2024, 6, 21))
 
 
+def listening_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays and distinct listeners by day, country and genre, with every subtotal."""
+    return cube.listening_cube(*_inputs(spark, folder))
+
+
+def catalogue_recordings(spark: SparkSession, folder: str) -> DataFrame:
+    """The recording that each catalogue row belongs to, over track ids and spellings."""
+    return recordings.catalogue_recordings(t.read_songs(spark, folder))
+
+
 # ------------------------------------------------------------------ landing objects
 
 

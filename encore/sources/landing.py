@@ -21,14 +21,22 @@ The same parsing also runs over a table of objects (path, content), such as
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime, timezone
+import io
+import re
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.paths import is_play_file
 from encore.schemas import PLAY_FILE_COLUMNS
+from encore.session import materialize
+
+# Objects listed, or lines read, that a task holds at a time.
+LISTED_AT_ONCE = 10_000
 
 # Values a play file uses for a missing field.
 MISSING_FIELDS = ("", "NA")
@@ -50,6 +58,34 @@ def _relative(path: Column, root: str) -> Column:
 
 
 MANIFEST_SCHEMA = "path STRING, length BIGINT, modification_time TIMESTAMP"
+_LISTED = f"{MANIFEST_SCHEMA}, is_folder BOOLEAN"
+
+
+def _file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path within it."""
+    if path.startswith("file:"):
+        path = "/" + path[len("file:"):].lstrip("/")
+    if "://" not in path:
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+
+
+def _list_folders(bucket: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def list_folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        system, root = _file_system(bucket)
+        for folder in (f for batch in batches for f in batch["path"]):
+            found = system.get_file_info(fs.FileSelector(f"{root.rstrip('/')}/{folder}".rstrip("/")))
+            for part in (found[i : i + LISTED_AT_ONCE] for i in range(0, len(found), LISTED_AT_ONCE)):
+                yield pd.DataFrame(
+                    {
+                        "path": [f"{folder}/{f.base_name}".lstrip("/") for f in part],
+                        "length": [f.size or 0 for f in part],
+                        "modification_time": pd.to_datetime([f.mtime_ns // 1000 for f in part], unit="us", utc=True),
+                        "is_folder": [f.type == fs.FileType.Directory for f in part],
+                    }
+                )
+
+    return list_folders
 
 
 def landing_manifest(spark: SparkSession, bucket: str) -> DataFrame:
@@ -57,24 +93,39 @@ def landing_manifest(spark: SparkSession, bucket: str) -> DataFrame:
     bucket, byte length and modification time. Content is never read.
 
     Spark's file sources skip empty files and names starting with ``_`` or
-    ``.``, but markers and empty uploads are objects too, so the listing goes
-    through the bucket's Hadoop file system, as Spark's own file index does.
-    Only file metadata reaches the driver.
+    ``.``, but markers and empty uploads are objects too. So tasks list the
+    folders themselves, one level of the bucket after the other, and no
+    listing ever reaches the driver.
     """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(bucket)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    base = fs.makeQualified(root).toUri().getPath().rstrip("/")
-    rows = []
-    listing = fs.listFiles(root, True)
-    while listing.hasNext():
-        status = listing.next()
-        full = status.getPath().toUri().getPath()
-        rel = full[len(base) + 1:] if full.startswith(base + "/") else full
-        rows.append(
-            (rel, int(status.getLen()), datetime.fromtimestamp(status.getModificationTime() / 1000, timezone.utc))
-        )
-    return spark.createDataFrame(rows, MANIFEST_SCHEMA)
+    folders = spark.createDataFrame([("",)], "path STRING")
+    objects = spark.createDataFrame([], MANIFEST_SCHEMA)
+    while True:
+        listed = folders.mapInPandas(_list_folders(bucket.rstrip("/")), _LISTED)
+        listed = materialize(listed, "landing_listing")
+        objects = objects.union(listed.where("NOT is_folder").drop("is_folder"))
+        folders = listed.where("is_folder").select("path")
+        if folders.isEmpty():
+            return objects
+        folders = folders.repartition("path")
+
+
+def is_hidden(path: Column | str) -> Column:
+    """Whether Spark's file readers skip an object: its name, or a folder's, starts with ``_`` or ``.``."""
+    return (F.col(path) if isinstance(path, str) else path).rlike(r"(^|/)[_.]")
+
+
+def read_hidden_lines(objects: DataFrame, bucket: str) -> DataFrame:
+    """Text lines of objects (path) that Spark's readers skip, read by tasks: path, block_start and text."""
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        system, root = _file_system(bucket)
+        for path in (p for batch in batches for p in batch["path"]):
+            with system.open_input_stream(f"{root.rstrip('/')}/{path}") as raw:
+                lines = io.TextIOWrapper(raw, "utf-8", errors="replace", newline="\n")
+                while part := list(islice(lines, LISTED_AT_ONCE)):
+                    yield pd.DataFrame({"path": path, "block_start": 0, "text": [line.removesuffix("\n") for line in part]})
+
+    return objects.select("path").mapInPandas(read, "path STRING, block_start BIGINT, text STRING")
 
 
 def clean_header(raw: Column) -> Column:
@@ -161,19 +212,14 @@ def file_lines(
 ) -> tuple[DataFrame, DataFrame]:
     """Read play files of the bucket as (files, lines), like ``object_lines``.
 
-    ``select`` is a condition on the relative ``path`` of the manifest; by
-    default every play file (``landing/plays/**.csv``) is read. Only the file
-    listing reaches the driver, as in any Spark file read.
+    ``select`` is a condition on the relative ``path``; by default every play
+    file (``landing/plays/**.csv``) is read. Spark reads the whole folder and
+    keeps the lines of the chosen files, so names may hold any character.
     """
-    manifest = landing_manifest(spark, bucket)
-    play = manifest.where(is_play_file("path") if select is None else select)
-    root = bucket.rstrip("/")
-    rel_paths = [r.path for r in play.select("path").collect()]
-    if not rel_paths:
-        empty_files = spark.createDataFrame([], "path STRING, header STRING")
-        empty_lines = spark.createDataFrame([], "path STRING, header STRING, text STRING")
-        return empty_files, empty_lines
-    raw = read_raw_lines(spark, [f"{root}/{p}" for p in rel_paths], bucket)
+    select = is_play_file("path") if select is None else select
+    play = materialize(landing_manifest(spark, bucket).where(select), "landing_files")
+    raw = read_raw_lines(spark, bucket).where(select)
+    raw = raw.union(read_hidden_lines(play.where(is_hidden("path")), bucket))
     files_with_header, lines = attach_headers(raw)
     files = play.select("path").join(files_with_header, "path", "left")
     return files, lines
@@ -189,9 +235,10 @@ def raw_line_columns(bucket: str) -> list[Column]:
     ]
 
 
-def read_raw_lines(spark: SparkSession, paths: Sequence[str], bucket: str) -> DataFrame:
-    """Text lines of the given files with path and block start."""
-    return spark.read.format("text").load(list(paths)).select(*raw_line_columns(bucket))
+def read_raw_lines(spark: SparkSession, bucket: str) -> DataFrame:
+    """Text lines of the bucket's CSV files with path and block start, without those that Spark hides."""
+    reader = spark.read.format("text").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+    return reader.load(bucket).select(*raw_line_columns(bucket))
 
 
 def attach_headers(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

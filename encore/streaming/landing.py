@@ -7,10 +7,15 @@ name is a new file. Each micro-batch holds whole files, so inside
 readers do. Outputs go to the batch's own partition of a Parquet table
 (dynamic partition overwrite), so a replayed batch replaces its own rows.
 
+Spark's file source never sees names that start with ``_`` or ``.``. Such
+files are read by ``load_hidden_files`` at the start of a run, as a batch with
+a negative id; a table beside the checkpoint lists those that are done.
+
 With an archive folder, Spark's ``cleanSource=archive`` moves each processed
 file there under its full path; the folder must lie outside the source glob.
 Spark archives a batch's files while later batches commit, so files of the
-last run stay in place until the next run, which skips them all the same.
+last run stay in place until the next run, which skips them all the same, and
+files that Spark hides stay in place for good.
 """
 
 from __future__ import annotations
@@ -21,7 +26,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from encore.sources.landing import attach_headers, bind_by_header, raw_line_columns
+from encore.functions.paths import is_play_file
+from encore.session import materialize
+from encore.sources.landing import (
+    attach_headers,
+    bind_by_header,
+    is_hidden,
+    landing_manifest,
+    raw_line_columns,
+    read_hidden_lines,
+)
 
 # Where play files land, at any depth.
 PLAY_FOLDER = "landing/plays"
@@ -81,6 +95,26 @@ def start_batches(
     return writer.start()
 
 
+def load_hidden_files(
+    spark: SparkSession, bucket: str, handle: Callable[[DataFrame, int], None], checkpoint_path: str
+) -> int | None:
+    """Run ``handle(batch, batch_id)`` once on the new play files that Spark hides, and return the id, or None without any.
+
+    A run that fails before the files are listed as done repeats them under the same id.
+    """
+    done_path = f"{checkpoint_path}_hidden"
+    spark.createDataFrame([], "path STRING, batch_id BIGINT").write.mode("ignore").parquet(done_path)
+    done = spark.read.parquet(done_path)
+    hidden = landing_manifest(spark, bucket).where(is_play_file("path") & is_hidden("path"))
+    new = materialize(hidden.select("path").join(done, "path", "left_anti"), "hidden_files")
+    if new.isEmpty():
+        return None
+    batch_id = (done.agg(F.min("batch_id")).first()[0] or 0) - 1
+    handle(materialize(read_hidden_lines(new, bucket), "hidden_lines"), batch_id)
+    new.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(done_path)
+    return batch_id
+
+
 def ingest_plays(
     spark: SparkSession,
     bucket: str,
@@ -95,5 +129,6 @@ def ingest_plays(
         rows = parse_batch(batch).select("user_id", "track_id", "listen_time", "source_file")
         write_partition(rows, table_path, batch_id)
 
+    load_hidden_files(spark, bucket, handle, checkpoint_path)
     lines = play_line_stream(spark, bucket, archive_dir=archive_dir)
     return start_batches(lines, handle, checkpoint_path)

@@ -57,6 +57,7 @@ JOBS = [
     (reports.listener_retention, sql.LISTENER_RETENTION),
     (reports.play_volume_alerts, sql.PLAY_VOLUME_ALERTS),
     (reports.peak_concurrent_listeners, sql.PEAK_CONCURRENT_LISTENERS),
+    (reports.listening_cube, sql.LISTENING_CUBE),
     (reports.genre_audience_overlap, sql.GENRE_AUDIENCE_OVERLAP),
     (reports.archive_keys, sql.ARCHIVE_KEYS),
     (reports.json_records, sql.JSON_RECORDS),
