@@ -79,7 +79,7 @@ def _compare(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
 
 
 def _by_group(threshold: float):
-    keys = ["label", "table", "code", "first", "second"]
+    keys = ["label", "size", "table", "code", "first", "second"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -123,10 +123,10 @@ def near_vectors(vectors: DataFrame, threshold: float = COSINE) -> DataFrame:
     own = F.pmod(F.xxhash64("vec_id"), blocks)
     placed = placed.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
     placed = placed.select(
-        "vec_id", "table", "code", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"),
+        "vec_id", "size", "table", "code", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"),
         (F.col("own") > F.col("other")).cast("int").alias("side"),
     )
-    keys = ["label", "table", "code", "first", "second"]
+    keys = ["label", "size", "table", "code", "first", "second"]
     rows = placed.join(coded, "vec_id").repartition(*keys).sortWithinPartitions(*keys)
     found = save(rows.mapInPandas(_by_group(threshold), "vec_id long, links long, to long"), "vector_links")
 
