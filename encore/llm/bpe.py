@@ -17,19 +17,18 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from encore.llm.blocks import text_blocks
 from encore.llm.vocab import Vocabulary, byte_chars, in_tokenizer_dir
 
 # How the word vocabulary splits normalised text; white space is dropped.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # The same for lower-case ASCII text, where the built-in engine is faster.
 ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t\n\r\f\va-z0-9]+")
-BLOCK_CHARS = 8 << 20  # text encoded at a time, which bounds a task's memory
 KNOWN_WORDS = 1_000_000  # distinct words remembered between blocks
 
 
@@ -171,18 +170,6 @@ class TextEncoder:
         return np.split(self.ids[place], np.append(0, ends)[np.cumsum(counts)[:-1]])
 
 
-def _blocks(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch, list]]:
-    """Slices of a batch that hold about BLOCK_CHARS bytes of the column, one row at least."""
-    sizes = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False))
-    cuts = np.unique(np.searchsorted(sizes, np.arange(BLOCK_CHARS, sizes[-1] + BLOCK_CHARS, BLOCK_CHARS)) + 1) if len(sizes) else []
-    start = 0
-    for cut in [*cuts, batch.num_rows]:
-        if cut > start:
-            part = batch.slice(start, min(cut, batch.num_rows) - start)
-            yield part, part.column(column).to_pylist()
-            start = cut
-
-
 def encode(documents: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Encode every whole text: doc_id and token_ids.
 
@@ -194,7 +181,7 @@ def encode(documents: DataFrame, vocab: Vocabulary) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in batches:
-            for part, texts in _blocks(batch, "text"):
+            for part, texts in text_blocks(batch, "text"):
                 encoder = encoder or TextEncoder(vocab)
                 ids = [x.tobytes() for x in encoder.encode([t or "" for t in texts])]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "token_ids"])
@@ -209,7 +196,7 @@ def decode(encoded: DataFrame, vocab: Vocabulary) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = {i: t for t, i in (vocab.ids | vocab.special).items()}
         for batch in batches:
-            for part, rows in _blocks(batch, "token_ids"):
+            for part, rows in text_blocks(batch, "token_ids"):
                 texts = [" ".join(map(names.__getitem__, np.frombuffer(r, "<u4").tolist())) for r in rows]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "text"])
 

@@ -10,6 +10,7 @@ pieces fill the gaps by best fit. Tasks look up the places of their pieces.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -21,22 +22,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from encore.llm.blocks import text_blocks
 from encore.llm.store import save
 from encore.llm.vocab import Vocabulary, byte_chars, in_tokenizer_dir
 
 CAPACITY = 2048
-GROUPS = 20  # sizes left after rounding
-WASTE = 0.003  # a planned sequence with more room than this share is packed by best fit instead
+GROUPS = 200  # sizes left after rounding, at most
 SMALL = 4  # pieces under capacity / SMALL only fill gaps
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+BLOCK_BYTES = 1 << 20  # text encoded at a time
 
 
-def token_encoding(vocab: Vocabulary) -> tiktoken.Encoding:
+class TokenEncoder:
     """A fast encoder for a byte-level vocabulary whose ids follow the rank of their merges."""
-    value = {c: b for b, c in enumerate(byte_chars())}
-    special = vocab.special
-    ranks = {bytes(map(value.__getitem__, t)): i for t, i in vocab.ids.items() if t not in special}
-    return tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def __init__(self, vocab: Vocabulary):
+        value = {c: b for b, c in enumerate(byte_chars())}
+        self.special = vocab.special
+        ranks = {bytes(map(value.__getitem__, t)): i for t, i in vocab.ids.items() if t not in self.special}
+        self.words = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.special)
+        self.one_word = tiktoken.Encoding("one_word", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        """The ids of a text.
+
+        Very long white space would exceed the stack of the pattern matcher,
+        so it is taken out as the one word that it is. Its last character
+        belongs to the word that follows, if any.
+        """
+        ids, at = [], 0
+        for space in LONG_SPACE.finditer(text):
+            end = space.end()
+            if end < len(text) and not text.startswith(tuple(self.special), end):
+                end -= 1
+            ids += self.words.encode(text[at : space.start()], allowed_special="all")
+            ids += self.one_word.encode(text[space.start() : end])
+            at = end
+        return ids + self.words.encode(text[at:], allowed_special="all")
 
 
 def token_pieces(documents: DataFrame, vocab: Vocabulary, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
@@ -50,13 +73,12 @@ def token_pieces(documents: DataFrame, vocab: Vocabulary, capacity: int = CAPACI
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = token_encoding(vocab)
+        encoder = TokenEncoder(vocab)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):  # bounds what a task holds besides its input
+            for part, texts in text_blocks(batch, "text", BLOCK_BYTES):
                 rows = []
-                part = batch.slice(at, 256)
-                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], "<u4")
+                for doc_id, text in zip(part.column("doc_id").to_pylist(), texts):
+                    ids = np.array([*encoder.encode(text or ""), end_id], "<u4")
                     starts = [0, *range(len(ids) % capacity or capacity, len(ids), capacity)]
                     for piece, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)])):
                         rows.append((doc_id, piece, a, b - a, ids[a:b].tobytes()))
@@ -79,25 +101,25 @@ def combine_sizes(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple
     """
     k = len(sizes)
     columns = np.diag(capacity // sizes).astype(float)
+    before = np.arange(capacity + 1) - sizes[:, None]  # the room left ahead of an item of each size
     while True:
         counts = np.linalg.solve(columns, demand)
         price = np.linalg.solve(columns.T, np.ones(k))
-        # The most valuable content of a sequence, for each capacity.
-        value, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-        for c in range(int(sizes.min()), capacity + 1):
-            fits = sizes <= c
-            gain = np.where(fits, value[c - sizes * fits] + price, -1)
-            best = int(gain.argmax())
-            value[c], last[c] = (gain[best], best) if gain[best] > value[c - 1] else (value[c - 1], -1)
+        # The most valuable content for each room, with one item more at each step.
+        value, added = np.zeros(capacity + 1), []
+        for _ in range(capacity // int(sizes.min())):
+            gain = np.where(before >= 0, value[before] + price[:, None], -1)
+            best = gain.argmax(0)
+            most = gain[best, np.arange(capacity + 1)]
+            added.append(np.where(most > value, best, -1))
+            value = np.maximum(most, value)
         if value[capacity] <= 1 + 1e-6:
             return columns.astype(int), np.maximum(counts, 0)
-        new, c = np.zeros(k), capacity
-        while c > 0:
-            if last[c] < 0:
-                c -= 1
-            else:
-                new[last[c]] += 1
-                c -= sizes[last[c]]
+        new, room = np.zeros(k), capacity
+        for best in reversed(added):
+            if best[room] >= 0:
+                new[best[room]] += 1
+                room -= sizes[best[room]]
         step = np.linalg.solve(columns, new)
         ratio = np.where(step > 1e-9, np.maximum(counts, 0) / np.where(step > 1e-9, step, 1), np.inf)
         columns[:, int(ratio.argmin())] = new
@@ -157,7 +179,6 @@ def plan_sequences(lengths: dict[int, int], capacity: int = CAPACITY) -> list[tu
             stocks[group[0][0]] = group[::-1] + stocks.get(group[0][0], [])
         sizes = list(stocks)
         demand = [sum(count for _, count in stocks[size]) for size in sizes]
-        rest: list[list[int]] = []
         columns, counts = combine_sizes(np.array(sizes), np.array(demand, float), capacity)
         for column, count in zip(columns.T.tolist(), np.floor(counts + 1e-6).astype(int).tolist()):
             for size, times in zip(sizes, column):
@@ -166,17 +187,13 @@ def plan_sequences(lengths: dict[int, int], capacity: int = CAPACITY) -> list[tu
             places = [take(stocks[size], count) for size, times in zip(sizes, column) for _ in range(times)]
             while count:
                 run = min(place[0][1] for place in places)
-                items = tuple(place[0][0] for place in places)
-                if capacity - sum(items) <= capacity * WASTE:
-                    done.add(items, run)
-                else:  # rounding up wasted too much here
-                    rest += [[length, run] for length in items]
+                done.add(tuple(place[0][0] for place in places), run)
                 for place in places:
                     place[0][1] -= run
                     if not place[0][1]:
                         place.pop(0)
                 count -= run
-        large = rest + [entry for stock in stocks.values() for entry in stock]
+        large = [entry for stock in stocks.values() for entry in stock]
     small = [[n, lengths[n]] for n in lengths if n < capacity // SMALL]
     for length, count in sorted(large + small, reverse=True):
         done.best_fit(length, count)
