@@ -9,6 +9,7 @@ all languages. Whole texts are scored; each task scores a distinct word once.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,17 +17,23 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from encore.llm.store import save
+
 ORDER = 4
 DISCOUNT = 0.75
-SAMPLE = 2000  # documents per language to learn from, about; a tenth of them sets the rejection bound
+SAMPLE = 2000  # documents per language to learn from, about
+TRIAL = 10  # one document in so many sets the rejection bound instead
 SLACK = 1.6  # how far above the worst sample document a text's cross-entropy may be
 UNKNOWN = 1e-5  # probability of a character that no sample holds
 DECISIVE = 20  # characters' worth of evidence behind the score
-BLOCK_ROWS = 1000
+BLOCK_CHARS = 4 << 20  # text scored at a time, which bounds a task's memory
 KNOWN_WORDS = 2_000_000
-LETTERS = re.compile(r"[^\W\d_]+")
+# Runs of letters: word characters but for digits and other numerals, such as fractions.
+NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
+LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -128,7 +135,11 @@ def learn(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModels:
     """Learn a model for each language of ``labelled`` (doc_id, text, lang; rows with NULLs are left out).
 
     About ``sample`` whole documents per language are used, chosen by a hash
-    of doc_id; their n-grams, a bounded number, meet on the driver.
+    of doc_id; their n-grams, a bounded number, meet on the driver. Every
+    tenth document of each language's sample is not learned from but sets the
+    bound on what is accepted; a language with too few documents for that
+    takes the widest bound of the others. An empty table gives models that
+    know no language.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}  # one row per language
@@ -139,7 +150,10 @@ def learn(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModels:
     share = F.create_map(*[F.lit(v) for lang in languages for v in (lang, min(1.0, sample / sizes[lang]))])[F.col("lang")]
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
     chosen = labelled.withColumn("draw", draw / share).where("draw < 1")
-    learning = chosen if sum(sizes.values()) < 20 * len(sizes) else chosen.where("draw >= 0.1")
+    order = F.row_number().over(W.partitionBy("lang").orderBy("draw", "doc_id"))
+    trials = save(chosen.select("doc_id", "lang", "draw").distinct().withColumn("trial", order % TRIAL == 2), "language_trials")
+    chosen = chosen.join(F.broadcast(trials.select("doc_id", "lang", "trial")), ["doc_id", "lang"])  # bounded by the sample
+    learning = chosen.where("NOT trial")
     grams = learning.select("lang", "text").mapInPandas(_count_grams, "lang string, gram string, n long")
     table = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     models = [kneser_ney(dict(zip(t["gram"], t["n"]))) for lang in languages for t in [table[table["lang"] == lang]]]
@@ -163,9 +177,10 @@ def learn(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModels:
     found = arrays({g for p, _ in models for g in p}, scores)
     contexts = arrays({c for _, w in models for c in w}, lambda c: [w.get(c, 0.0) for _, w in models])
     free = LanguageModels(languages, *found, *contexts, np.full(len(languages), np.inf))
-    trial = identify(chosen.where("draw < 0.1"), free).groupBy("lang_pred").agg(F.max("cross_entropy").alias("worst"))
+    trial = identify(chosen.where("trial"), free).groupBy("lang_pred").agg(F.max("cross_entropy").alias("worst"))
     worst = {r.lang_pred: r.worst for r in trial.collect() if r.worst is not None}
-    bounds = np.array([SLACK * worst.get(lang, np.inf) for lang in languages])
+    widest = max(worst.values(), default=np.inf)
+    bounds = np.array([SLACK * worst.get(lang, widest) for lang in languages])
     return LanguageModels(languages, *found, *contexts, bounds)
 
 
@@ -208,6 +223,7 @@ def identify(documents: DataFrame, models: LanguageModels) -> DataFrame:
     The language is the one with the lowest cross-entropy per character; on a
     tie, the first by name. accepted is false for texts unlike any language.
     A NULL text or one without letters is ``und`` with score 0, not accepted.
+    Columns of ``documents`` with the names of the added ones are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(models)  # bounded by the sample
 
@@ -215,7 +231,8 @@ def identify(documents: DataFrame, models: LanguageModels) -> DataFrame:
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scorer = _Scorer(shared.value)
         for batch in batches:
-            parts = [scorer(batch.iloc[i : i + BLOCK_ROWS].tolist()) for i in range(0, len(batch), BLOCK_ROWS)]
+            block = np.cumsum([len(text or "") for text in batch]) // BLOCK_CHARS
+            parts = [scorer(part.tolist()) for _, part in batch.groupby(block)]
             yield pd.concat(parts, ignore_index=True)
 
     columns = [c for c in documents.columns if c not in ("lang_pred", "score", "cross_entropy", "accepted")]
