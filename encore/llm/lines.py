@@ -7,14 +7,16 @@ by the first 2^(m+1), as ranks of pairs. Suffixes that agree on at least
 long common prefix; all but its first member start a later copy. The copies
 that overlap make up the maximal repeated runs, which are deleted.
 
-No run needs more than ``min_words`` lines to qualify, since every line counts
-as a word at least, so the doubling ends after log2(min_words) rounds however
-long the repeated runs are. Lines that occur once take no part in it.
+Blank lines are not part of the sequence: they neither count nor keep the lines
+around them apart, and those within or after a deleted run go with it. So every line holds a
+word at least and no run needs more than ``min_words`` lines to qualify; the
+doubling ends after log2(min_words) rounds however long the repeated runs are.
+Lines that occur once take no part in it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -34,11 +36,18 @@ def number_rows(df: DataFrame, keys: list[str], name: str) -> DataFrame:
     return numbered.select(*df.columns, (F.col("_before") + F.col("_row") - 1).alias(name))
 
 
+def _written_lines(text: Column) -> Column:
+    """The lines of a text that are not blank: line, and place among all lines, from 0."""
+    lines = F.transform(F.split(text, "\n"), lambda line, place: F.struct(line.alias("line"), place.alias("place")))
+    return F.filter(lines, lambda x: x.line.rlike(r"\S"))
+
+
 def _repeated_lines(documents: DataFrame) -> DataFrame:
-    """Lines that occur more than once: doc_id, pos, words and rank, the line's place among them in hash order."""
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
-    lines = lines.select("doc_id", "pos", (spaces + 1).cast("long").alias("words"), F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
+    """Lines that occur more than once: doc_id, pos (among lines not blank), words and rank, the line's place in hash order."""
+    lines = documents.select("doc_id", F.posexplode(_written_lines(F.col("text"))).alias("pos", "written"))
+    lines = lines.select("doc_id", "pos", F.col("written.line").alias("line"))
+    words = F.regexp_count("line", F.lit(r"\S+")).cast("long")
+    lines = lines.select("doc_id", "pos", words.alias("words"), F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
     lines = save(lines, "lines")
     repeated = lines.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1").select("a", "b")
     ranks = save(number_rows(repeated, ["a", "b"], "rank"), "line_ranks")
@@ -73,7 +82,7 @@ def _windows(rows: DataFrame, min_words: int) -> DataFrame:
 
 
 def repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Later copies of repeated line runs: doc_id, start and end (line numbers from 0; end is exclusive).
+    """Later copies of repeated line runs: doc_id, start and end (from 0, among lines that are not blank; end is exclusive).
 
     Copies count as later by doc_id, then by position. The spans of a document
     neither touch nor overlap.
@@ -127,20 +136,29 @@ def remove_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> D
     """Delete later copies of line runs of at least ``min_words`` words.
 
     ``documents`` needs a unique doc_id and text. All columns and rows stay;
-    text loses the deleted lines, and lines_removed is added. NULL texts stay
-    NULL, and a document that is a copy as a whole keeps an empty text.
+    text loses the deleted lines, and lines_removed is added (in place of a
+    column of that name). NULL texts stay NULL, a document that is a copy as a
+    whole keeps an empty text, and an empty table gives an empty result.
     """
     spans = repeated_runs(documents.select("doc_id", "text"), min_words)
-    spans = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans"))
-    lines = F.split("text", "\n")
-    starts = F.concat(F.transform("_spans", lambda s: s.start), F.array(F.size(lines)))
-    ends = F.concat(F.array(F.lit(0)), F.transform("_spans", lambda s: s.end))
-    kept = F.flatten(F.zip_with(ends, starts, lambda a, b: F.slice("_lines", a + 1, b - a)))
-    joined = documents.join(spans, "doc_id", "left")
-    removed = F.coalesce(F.aggregate("_spans", F.lit(0), lambda n, s: n + s.end - s.start), F.lit(0))
-    joined = joined.withColumn("_lines", F.when(F.col("_spans").isNotNull(), lines)).withColumn("lines_removed", removed)
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return joined.withColumn("text", text).select(*documents.columns, "lines_removed")
+    spans = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    row = F.struct(*[F.col(c) for c in documents.columns if c != "lines_removed"]).alias("row")
+    joined = documents.select("doc_id", row).join(spans, "doc_id", "left")
+    lines = F.split("row.text", "\n")
+    places = F.concat(F.transform(_written_lines(F.col("row.text")), lambda x: x.place), F.array(F.size(lines)))
+    # Each span among all lines, up to the next line that is not blank.
+    first = lambda places, s: F.when(s.start == 0, 0).otherwise(F.get(places, s.start))
+    last = lambda places, s: F.get(places, s.end)  # with the number of lines behind the last place
+    bounds = lambda places: F.transform("spans", lambda s: F.struct(first(places, s).alias("start"), last(places, s).alias("end")))
+    joined = joined.withColumn("cut", F.when(F.col("spans").isNotNull(), F.get(F.transform(F.array(places), bounds), F.lit(0))))
+    joined = joined.withColumn("lines", F.when(F.col("spans").isNotNull(), lines))
+    starts = F.concat(F.transform("cut", lambda s: s.start), F.array(F.size("lines")))
+    ends = F.concat(F.array(F.lit(0)), F.transform("cut", lambda s: s.end))
+    kept = F.flatten(F.zip_with(ends, starts, lambda a, b: F.slice("lines", a + 1, b - a)))
+    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    removed = F.coalesce(F.aggregate("cut", F.lit(0), lambda n, s: n + s.end - s.start), F.lit(0))
+    columns = [text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns if c != "lines_removed"]
+    return joined.select(*columns, removed.alias("lines_removed"))
 
 
 def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
