@@ -11,6 +11,7 @@ escapes the turns that come back changed.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 START = "### "
@@ -40,15 +41,15 @@ def _render(role: Column, text: Column) -> Column:
     return F.concat(F.lit(START), role, F.lit(": "), text, F.lit(CLOSE))
 
 
-def _marked_turns(formatted: Column) -> Column:
-    """The written turns, each without its start mark and its closing line.
-
-    Only a control string with no backslash before it is a mark.
-    """
+def _written_turns(formatted: Column) -> Column:
+    """The written turns, each without its closing mark; a mark has no backslash before it."""
     parts = F.split(formatted, rf"(?<!\\){END}\n")
-    return F.transform(
-        F.slice(parts, 1, F.size(parts) - 1), lambda t: F.substr(t, F.lit(len(START) + 1), F.length(t) - len(START) - 1)
-    )
+    return F.slice(parts, 1, F.size(parts) - 1)
+
+
+def _marked_turns(formatted: Column) -> Column:
+    """The written turns, each without its start mark and its closing line."""
+    return F.transform(_written_turns(formatted), lambda t: F.substr(t, F.lit(len(START) + 1), F.length(t) - len(START) - 1))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -82,33 +83,35 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> Data
     ``turns`` holds conv_id, turn, role and text; other columns are ignored.
     Rows are taken by turn, NULL turns first, and rows that share a turn by
     role and text; repeated rows stay. A NULL role or text counts as empty.
-    Returns conv_id, formatted and loss_spans: start (from 1) and length, in
-    code points, of each text of ``loss_role`` within formatted.
+    Returns conv_id, formatted and loss_spans, one for each text of
+    ``loss_role``: start (from 1) and length in code points within formatted,
+    and the same text's turn (from 0) and turn_start (from 1) within that turn.
     Empty tables give no rows.
     """
-    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    gathered = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
-    written = gathered.withColumn(
-        "written", F.transform("turns", lambda t: F.struct(t.role.alias("role"), format_turn(t).alias("line")))
+    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    written = rows.withColumn("line", format_turn(F.struct("role", "text")))
+    order = W.partitionBy("conv_id").orderBy("turn", "role", "text")
+    written = written.select(
+        "conv_id",
+        "line",
+        (F.row_number().over(order) - 1).alias("turn"),
+        F.sum(F.length("line")).over(order.rowsBetween(W.unboundedPreceding, 0)).alias("end"),
+        (F.col("role") == loss_role).alias("learned"),
     )
-    # Each turn's text lies between its mark and its closing line.
-    head = lambda t: F.locate(": ", t.line) + 1
-    place = F.aggregate(
-        "written",
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans")),
-        lambda acc, t: F.struct(
-            (acc.at + F.length(t.line)).alias("at"),
-            F.when(
-                t.role == loss_role,
-                F.concat(
-                    acc.spans,
-                    F.array(F.struct((acc.at + head(t) + 1).alias("start"), (F.length(t.line) - head(t) - len(CLOSE)).alias("length"))),
-                ),
-            ).otherwise(acc.spans).alias("spans"),
-        ),
+    # A turn's text lies between its mark and its closing line.
+    head = F.locate(": ", F.col("line")) + 1
+    span = F.struct(
+        (F.col("end") - F.length("line") + head + 1).cast("int").alias("start"),
+        (F.length("line") - head - len(CLOSE)).alias("length"),
+        "turn",
+        (head + 1).alias("turn_start"),
     )
-    return written.select(
-        "conv_id", F.array_join(F.transform("written", lambda t: t.line), "").alias("formatted"), place.spans.alias("loss_spans")
+    written = written.select("conv_id", F.struct("turn", "line", F.when(F.col("learned"), span).alias("span")).alias("written"))
+    gathered = written.groupBy("conv_id").agg(F.sort_array(F.collect_list("written")).alias("written"))
+    return gathered.select(
+        "conv_id",
+        F.array_join(F.col("written.line"), "").alias("formatted"),
+        F.filter(F.col("written.span"), lambda s: s.isNotNull()).alias("loss_spans"),
     )
 
 
@@ -119,13 +122,13 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     line break per turn), loss_chars and loss_sha256 (all text to learn from),
     and formatted_chars.
     """
+    # Texts are cut from their own turns, since finding a place in a long string takes time in proportion.
+    cut = lambda turns: F.transform("loss_spans", lambda s: unescape(F.substr(F.get(turns, s.turn), s.turn_start, s.length)))
     read = formatted.select(
         "conv_id",
         "formatted",
         read_turns(F.col("formatted")).alias("turns"),
-        F.array_join(
-            F.transform("loss_spans", lambda s: unescape(F.substr("formatted", s.start, s.length))), ""
-        ).alias("loss"),
+        F.array_join(F.get(F.transform(F.array(_written_turns(F.col("formatted"))), cut), F.lit(0)), "").alias("loss"),
     )
     lines = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
     return read.select(

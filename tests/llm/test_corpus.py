@@ -9,6 +9,7 @@ import base64
 import hashlib
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -32,11 +33,11 @@ def test_line_runs_match_brute_force(spark):
     line = lambda: rng.choice(parts) + (str(rng.randint(0, 60)) if rng.random() < 0.25 else "")
     texts = [None if i == 3 else "\n".join(line() for _ in range(rng.randint(0, 30))) for i in range(120)]
     places = defaultdict(list)
-    split = {d: t.split("\n") for d, t in enumerate(texts) if t is not None}
+    split = {d: [x for x in t.split("\n") if x.strip()] for d, t in enumerate(texts) if t is not None}
     for d, ls in split.items():
         for i in range(len(ls)):
             for j in range(i, len(ls)):
-                words = [x.count(" ") + 1 for x in ls[i : j + 1]]
+                words = [len(x.split()) for x in ls[i : j + 1]]
                 if sum(words) >= 12:
                     places[tuple(ls[i : j + 1])].append((d, i, j + 1))
                 if sum(words[1:-1]) >= 12:
@@ -46,11 +47,21 @@ def test_line_runs_match_brute_force(spark):
         for d, i, j in sorted(found)[1:]:
             gone[d].update(range(i, j))
     want = {d: "\n".join(x for i, x in enumerate(ls) if i not in gone[d]) for d, ls in split.items()} | {3: None}
-    got = {r.doc_id: r.text for r in lines.remove_repeated_lines(documents(spark, texts), 12).collect()}
+    written = lambda text: text and "\n".join(x for x in text.split("\n") if x.strip())
+    got = {r.doc_id: written(r.text) for r in lines.remove_repeated_lines(documents(spark, texts), 12).collect()}
     assert got == want
     assert lines.remove_repeated_lines(documents(spark, [])).count() == 0
 
 
+def test_blank_lines_are_no_passage(spark):
+    passage = "\n\n".join("one two three four" for _ in range(3))
+    texts = ["a" + "\n" * 60 + "b", "c" + "\n" * 60 + "d", " " * 70, " " * 70, f"x\n{passage}\n\ny", f"\n{passage}\n \n", f"e\n\n{passage}\n\nf"]
+    rows = [(i, t, i, "kept") for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lines_removed long, spans string")
+    got = {r.doc_id: (r.text, r.lines_removed, r.spans) for r in lines.remove_repeated_lines(df, 12).collect()}
+    assert got == {i: (t, 0, "kept") for i, t in enumerate(texts[:5])} | {5: ("", 8, "kept"), 6: ("e\n\nf", 6, "kept")}
+
+
 def test_archives_store_each_payload_once(spark, tmp_path):
     payloads = [b"", b"same", b"same", None, b"\xff\r\n\r\nWARC/1.1\r\n", b"same", "é".encode()]
     rows = [(i, f"http://x/{i}\n" if i else None, p) for i, p in enumerate(payloads)]
@@ -93,6 +104,13 @@ def test_conversations_read_back(spark):
     formatted = chat.format_conversations(turns)
     got = formatted.select("conv_id", chat.read_turns(formatted.formatted).alias("turns")).collect()
     assert {r.conv_id: [tuple(t) for t in r.turns] for r in got} == want
+    learned = {c: "".join(text for role, text in said if role == "assistant") for c, said in want.items()}
+    for r in formatted.collect():
+        spans = [r.formatted[s.start - 1 : s.start - 1 + s.length] for s in r.loss_spans]
+        assert re.sub(r"\\(\\*(?:### |</turn>))", r"\1", "\0".join(spans)).replace("\0", "") == learned[r.conv_id]
+    for r in chat.conversation_digests(formatted).collect():
+        text = learned[r.conv_id]
+        assert (r.loss_chars, r.loss_sha256) == (len(text), hashlib.sha256(text.encode()).hexdigest())
 
 
 def test_fingerprints_follow_edits(spark):
@@ -139,6 +157,17 @@ def test_plans_place_every_piece_with_little_waste(lengths):
     assert sequences <= 1.02 * sum(n * c for n, c in lengths.items()) / 2048 + 1
 
 
+@needs_vocabularies
+def test_long_white_space_is_encoded_as_the_library_does(spark):
+    from tokenizers import Tokenizer
+
+    path = in_tokenizer_dir("byte_bpe_50k.json")
+    library, encoder = Tokenizer.from_file(path), packing.TokenEncoder(Vocabulary.load(path))
+    space = " " * 1_100_000
+    for text in (space, f"a{space}b", f"{space}<|endoftext|>x", "\n" * 1_100_000 + "'s", "\u3000" * 12_000 + "é" + " \t" * 9_000 + "\n1"):
+        assert encoder.encode(text) == library.encode(text, add_special_tokens=False).ids
+
+
 @needs_vocabularies
 def test_packed_sequences_hold_whole_documents(spark):
     vocab = Vocabulary.load(in_tokenizer_dir("byte_bpe_50k.json"))
@@ -173,11 +202,22 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     words = {"one": "the and of tion ing with that".split(), "two": "der und keit schen mit auf zu".split()}
     rows = [(i, " ".join(rng.choices(words[k], k=12)), k) for i in range(200) for k in ["one" if i % 2 else "two"]]
     models = language.learn(spark.createDataFrame(rows[:150], "doc_id long, text string, lang string"))
-    tests = spark.createDataFrame([*rows[150:], (900, None, None), (901, "12 !", None)], "doc_id long, text string, lang string")
+    tests = spark.createDataFrame([*rows[150:], (900, None, None), (901, "12 ! ½ ² ① Ⅷ", None)], "doc_id long, text string, lang string")
     got = language.identify(tests, models).collect()
     assert all(r.lang_pred == (r.lang or "und") and r.accepted == (r.lang is not None) for r in got)
 
 
+def test_texts_unlike_all_languages_are_rejected(spark):
+    """Also where a language has a single document, which sets no bound of its own."""
+    rng = random.Random(9)
+    words = "the and of tion ing with that".split()
+    rows = [(i, " ".join(rng.choices(words, k=12)), "one") for i in range(100)] + [(100, "zu auf mit schen", "two")]
+    models = language.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert np.isfinite(models.bounds).all()
+    tests = spark.createDataFrame([(0, "the and with that"), (1, "qxj vvkq jjxw qqq")], "doc_id long, text string")
+    assert {r.doc_id: r.accepted for r in language.identify(tests, models).collect()} == {0: True, 1: False}
+
+
 def test_near_copies_match_brute_force(spark):
     rng = random.Random(1)
     texts = [None, "", "", "one two", "one two"]
