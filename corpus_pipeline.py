@@ -30,7 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def delete_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of passages; a document that loses all its text goes."""
     cleaned = lines.remove_repeated_lines(docs)
-    left = (F.col("lines_removed") == 0) | (F.trim("text") != "")
+    left = (F.col("lines_removed") == 0) | F.col("text").rlike(r"\S")
     return cleaned.where(left).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
