@@ -81,8 +81,10 @@ def packed_matrices(documents: DataFrame, vocab: Vocabulary, capacity: int = CAP
     segment, and its tokens before that segment), cu_seqlens (segment bounds,
     from 0), input_ids (``capacity`` ids, little-endian unsigned 32-bit,
     padded) and position_ids (unsigned 16-bit, from 0 in each segment and in
-    the padding).
+    the padding; so ``capacity`` is 65,536 at most). An empty table gives no rows.
     """
+    if capacity > 1 << 16:
+        raise ValueError("positions have 16 bits: capacity must be 65,536 at most")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
