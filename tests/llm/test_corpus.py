@@ -178,11 +178,16 @@ def test_packed_sequences_hold_whole_documents(spark):
         tokens[r.doc_id] += r.length
     for places in sequences.values():
         assert [o for o, _ in sorted(places)] == np.cumsum([0, *(n for _, n in sorted(places))])[:-1].tolist()
-    rows = Counter()
+    encoder, rows, found = packing.TokenEncoder(vocab), Counter(), defaultdict(dict)
     for r in matrices.packed_matrices(documents(spark, texts), vocab).collect():
-        for doc_id, a, b in zip(r.doc_ids, r.cu_seqlens, r.cu_seqlens[1:]):
+        ids, positions = np.frombuffer(r.input_ids, "<u4"), np.frombuffer(r.position_ids, "<u2")
+        for doc_id, start, a, b in zip(r.doc_ids, r.starts, r.cu_seqlens, r.cu_seqlens[1:]):
             rows[doc_id] += b - a
+            found[doc_id][start] = ids[a:b].tolist()
+            assert positions[a:b].tolist() == list(range(b - a))
     assert rows == tokens and set(tokens) == set(range(len(texts)))
+    for doc_id, text in enumerate(texts):
+        assert sum((found[doc_id][start] for start in sorted(found[doc_id])), []) == [*encoder.encode(text or ""), 0]
 
 
 def test_near_vectors_match_brute_force(spark):
