@@ -18,17 +18,20 @@ STEPS = 6
 CHANGE = 0.002
 
 
-def next_plays(plays: DataFrame) -> DataFrame:
-    """Moves from one track to another that the same listener plays next: source and target.
+def timed_plays(plays: DataFrame) -> DataFrame:
+    """user_id, track_id and time (``at``, in microseconds) of the plays that have all three."""
+    known = plays.where("user_id IS NOT NULL AND track_id IS NOT NULL")
+    return known.select("user_id", "track_id", play_micros("listen_time").alias("at")).where(F.col("at").isNotNull())
+
+
+def with_play_before(timed: DataFrame) -> DataFrame:
+    """Add ``before`` (track_id, at), the listener's play before each play, to those with one at most PAUSE earlier.
 
-    Plays are in order of time, then of track_id; the next one starts at most
-    PAUSE later. A track that follows itself is no move. Each listener's hour
-    is put in order by itself, with the plays of the PAUSE before it, so the
-    history of a heavy listener is shared among tasks.
+    Plays are in order of time, then of track_id. Each listener's hour is put
+    in order by itself, with the plays of the PAUSE before it, so the history
+    of a heavy listener is shared among tasks.
     """
     slot = 2 * PAUSE
-    timed = plays.where("user_id IS NOT NULL AND track_id IS NOT NULL")
-    timed = timed.select("user_id", "track_id", play_micros("listen_time").alias("at")).where(F.col("at").isNotNull())
     own = F.floor(F.col("at") / slot)
     late = F.pmod("at", F.lit(slot)) >= slot - PAUSE
     slots = F.when(late, F.array(own, own + 1)).otherwise(F.array(own))
@@ -36,7 +39,13 @@ def next_plays(plays: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("user_id", "slot").orderBy("at", "track_id")
     before = F.lag(F.struct("track_id", "at")).over(in_order)
     moves = slotted.withColumn("before", before).where(F.col("slot") == F.col("own"))
-    moves = moves.where((F.col("at") - F.col("before.at") <= PAUSE) & (F.col("track_id") != F.col("before.track_id")))
+    return moves.where(F.col("at") - F.col("before.at") <= PAUSE).drop("own", "slot")
+
+
+def next_plays(plays: DataFrame) -> DataFrame:
+    """Moves from one track to another that the same listener plays next, at
+    most PAUSE later: source and target. A track that follows itself is no move."""
+    moves = with_play_before(timed_plays(plays)).where(F.col("track_id") != F.col("before.track_id"))
     return moves.select(F.col("before.track_id").alias("source"), F.col("track_id").alias("target"))
 
 

@@ -677,6 +677,7 @@ QUERIES = {
     "dimension_load_users": DIMENSION_LOAD_USERS,
     "csv_scan": CSV_SCAN,
     "listening_sessions": LISTENING_SESSIONS,
+    "live_listening_sessions": LISTENING_SESSIONS,
     "listener_retention": LISTENER_RETENTION,
     "peak_concurrent_listeners": PEAK_CONCURRENT_LISTENERS,
     "listening_cube": LISTENING_CUBE,

@@ -33,6 +33,7 @@ from encore.operators import (
     recommend,
     recordings,
     records,
+    sequences,
     warehouse,
     weighted,
 )
@@ -401,6 +402,11 @@ def track_influence(spark: SparkSession, folder: str) -> DataFrame:
     return influence.track_influence(t.read_streams(spark, folder))
 
 
+def frequent_track_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Tracks that many listeners play in a row, in order."""
+    return sequences.frequent_sequences(t.read_streams(spark, folder))
+
+
 def track_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Ten new tracks for each listener, learned from all but the last days' plays.
 

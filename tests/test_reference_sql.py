@@ -75,6 +75,7 @@ JOBS = [
     (streaming_reports.streaming_hourly_kpis, sql.HOURLY_KPIS),
     (streaming_reports.windowed_genre_plays, sql.WINDOWED_GENRE_PLAYS),
     (streaming_reports.watermarked_hourly_plays, sql.WATERMARKED_HOURLY_PLAYS),
+    (streaming_reports.live_listening_sessions, sql.LISTENING_SESSIONS),
     (streaming_reports.streaming_dedup_plays, sql.STREAMING_DEDUP_PLAYS),
 ]
 

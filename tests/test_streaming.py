@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from encore import schemas
-from encore.operators import enrich, kpis
+from encore.operators import enrich, kpis, listening
 from encore.plans import daily_run
 from encore.sources import tables as t
 from encore.streaming import landing as ingest
@@ -99,7 +99,7 @@ def test_running_genre_kpis_equal_one_shot_kpis_after_restart(spark, small_dir):
     def run():
         stream = spark.readStream.schema(schemas.STREAMS).option("recursiveFileLookup", "true").parquet(source)
         running = r.running_genre_sums(stream, songs, users)
-        r.start_update_stream(running, state, checkpoint).awaitTermination()
+        r.start_update_stream(running, r.GENRE_KEYS, state, checkpoint).awaitTermination()
         return r.read_batches(spark, state, running.schema)
 
     run()
@@ -108,3 +108,30 @@ def test_running_genre_kpis_equal_one_shot_kpis_after_restart(spark, small_dir):
     got = sorted(tuple(x) for x in r.genre_kpis_from_state(r.latest_rows(batches, r.GENRE_KEYS)).collect())
     want = sorted(tuple(x) for x in kpis.genre_kpis(enrich.enriched_plays(plays, songs, users)).collect())
     assert got == want
+
+
+def test_live_sessions_merge_by_late_plays_across_restarts_and_snapshots(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="encore-sessions-")
+    source, state, checkpoint = (os.path.join(work, n) for n in ("plays", "state", "ckpt"))
+    # Made-up plays: the last one to arrive closes the gap between two sessions.
+    waves = [
+        [(1, "a", "2024-06-01 23:50:00", "f"), (1, "b", "2024-06-02 00:45:00", "f"), (None, "a", "2024-06-01 10:00:00", "f")],
+        [(1, None, "2024-06-02 03:00:00", "f"), (2, "a", "unknown", "f")],
+        [(1, "a", "2024-06-02 00:20:00", "f")],
+    ]
+    plays = t.read_streams(spark, small_dir).where("user_id <> 1 AND user_id <> 2")
+    seen = plays.limit(0)
+    for number, wave in enumerate(waves):
+        part = plays.where(F.abs(F.hash("track_id", "listen_time")) % 3 == number)
+        part = part.union(spark.createDataFrame(wave, schemas.STREAMS))
+        part.coalesce(1).write.mode("append").parquet(source)
+        seen = seen.union(part)
+        running = listening.plays_per_slot(r.read_table_stream(spark, source, schemas.STREAMS))
+        r.start_update_stream(running, r.SESSION_KEYS, state, checkpoint, snapshot_every=2).awaitTermination()
+        batches = r.read_batches(spark, state, running.schema)
+        got = listening.sessions_from_slots(r.latest_rows(batches, r.SESSION_KEYS))
+        want = listening.listening_sessions(seen)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert got.where("user_id = 1").count() == 2
+    # The first two batches are read from their snapshot.
+    assert {x.batch_id for x in batches.select("batch_id").distinct().collect()} == {1, 2}
