@@ -153,6 +153,21 @@ def hourly_kpis(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFra
     ).orderBy("hour")
 
 
+def unique_listeners(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
+    """Per hour of day, the number of distinct listeners. Ordered by hour."""
+    listeners = weighted_rows(_timed(plays, "hour"), songs, users, ["hour"]).select("hour", "user_id").distinct()
+    counts = listeners.groupBy("hour").agg(F.count(F.lit(1)).alias("unique_listeners"), keys_present(["hour"]))
+    return drop_null_groups(counts, ["hour"]).orderBy("hour")
+
+
+def track_diversity_index(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
+    """Per hour of day, distinct tracks over plays. Ordered by hour."""
+    rows = weighted_rows(_timed(plays, "hour"), songs, users, ["hour"], keep_user=False)
+    tracks = rows.groupBy("hour", "track_id").agg(F.sum("n").alias("n"))
+    share = (F.count(F.lit(1)) / F.sum("n")).alias("track_diversity_index")
+    return drop_null_groups(tracks.groupBy("hour").agg(share, keys_present(["hour"])), ["hour"]).orderBy("hour")
+
+
 def top_artists(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
     """Per hour of day, the most played artists value and its play count."""
     base = hour_base(_timed(plays, "hour"), songs, users, ["hour"])

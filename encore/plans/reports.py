@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.paths import is_play_file
@@ -37,8 +37,8 @@ from encore.operators import (
     warehouse,
     weighted,
 )
-from encore.functions.time import listen_hour, parse_listen_time
-from encore.session import run_folder
+from encore.functions.time import listen_hour, parse_listen_time, strip_space
+from encore.session import materialize, run_folder
 from encore.sources import landing
 from encore.sources import tables as t
 
@@ -99,7 +99,7 @@ def hourly_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 def unique_listeners(spark: SparkSession, folder: str) -> DataFrame:
     """Per hour of day, the exact number of distinct listeners."""
-    return _hourly_kpis(spark, folder).select("hour", "unique_listeners")
+    return weighted.unique_listeners(*_inputs(spark, folder))
 
 
 def top_artists(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +109,7 @@ def top_artists(spark: SparkSession, folder: str) -> DataFrame:
 
 def track_diversity_index(spark: SparkSession, folder: str) -> DataFrame:
     """Per hour of day, distinct tracks over plays."""
-    return _hourly_kpis(spark, folder).select("hour", "track_diversity_index")
+    return weighted.track_diversity_index(*_inputs(spark, folder))
 
 
 def genre_hour_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,13 +201,16 @@ def drop_null_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_listen_time_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Plays with their parsed time; logs how many non-empty times fail to parse."""
-    plays = t.read_streams(spark, folder)
-    failed = quality.unparsed_time_count(plays).first()["unparsed_times"]
-    log.info("play times that fail to parse: %d", failed)
-    return plays.select(
-        "user_id", "track_id", "listen_time", parse_listen_time("listen_time").alias("listen_ts")
-    )
+    """Plays with their parsed time, written to a table; logs how many
+    non-empty times fail to parse, counted while the table is written."""
+    plays = t.read_streams(spark, folder).select("user_id", "track_id", "listen_time")
+    parsed = plays.withColumn("listen_ts", parse_listen_time("listen_time"))
+    failed = Observation()
+    given = strip_space(F.col("listen_time")) != ""
+    parsed = parsed.observe(failed, F.count_if(given & F.col("listen_ts").isNull()).alias("times"))
+    parsed = materialize(parsed, "parsed_plays")
+    log.info("play times that fail to parse: %d", failed.get["times"])
+    return parsed
 
 
 def unparsed_times(spark: SparkSession, folder: str) -> DataFrame:
