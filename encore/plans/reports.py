@@ -367,7 +367,7 @@ def plays_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Plays with a parsed time and a status; ok rows are written to a clean
     table and the rest to a quarantine table, both under the shared folder.
     Returns both tables read back as one."""
-    checked = quality.plays_quarantine(t.read_streams(spark, folder))
+    checked = materialize(quality.plays_quarantine(t.read_streams(spark, folder)), "checked_plays")
     out = run_folder(spark, "plays_quarantine")
     clean_path, quarantine_path = f"{out}/clean", f"{out}/quarantine"
     quality.write_quarantine(checked, clean_path, quarantine_path)
