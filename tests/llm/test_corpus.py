@@ -13,9 +13,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from encore.llm import bpe, chat, fingerprint, language, lines, matrices, near_copies, packing, vectors, warc
+from encore.llm.blocks import text_blocks
 from encore.llm.vocab import Vocabulary, in_tokenizer_dir
 
 needs_vocabularies = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
@@ -242,3 +244,19 @@ def test_near_copies_match_brute_force(spark):
                 group = [new if g == old else g for g in group]
     got = near_copies.near_copies(documents(spark, texts)).collect()
     assert {r.doc_id: r.group_id for r in got} == dict(enumerate(group))
+
+
+def test_blocks_are_never_empty():
+    for texts in (["a" * 6, "b" * 8], ["a" * 6, "b" * 80], ["a", None], [None], ["a" * 10, ""], []):
+        batch = pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})
+        blocks = [part for _, part in text_blocks(batch, "text", 10)]
+        assert all(blocks) and [t for part in blocks for t in part] == texts
+
+
+@needs_vocabularies
+def test_matrices_of_a_batch_that_ends_past_a_block(spark, monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK_BYTES", 10)
+    vocab = Vocabulary.load(in_tokenizer_dir("byte_bpe_50k.json"))
+    texts = ["one", "two three", "four five six seven"]
+    rows = matrices.packed_matrices(documents(spark, texts).coalesce(1), vocab, capacity=16).collect()
+    assert sorted(d for r in rows for d in r.doc_ids) == [0, 1, 2]
