@@ -260,3 +260,11 @@ def test_matrices_of_a_batch_that_ends_past_a_block(spark, monkeypatch):
     texts = ["one", "two three", "four five six seven"]
     rows = matrices.packed_matrices(documents(spark, texts).coalesce(1), vocab, capacity=16).collect()
     assert sorted(d for r in rows for d in r.doc_ids) == [0, 1, 2]
+
+
+@needs_vocabularies
+def test_packing_a_batch_that_ends_past_a_block(spark, monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK_BYTES", 10)
+    vocab = Vocabulary.load(in_tokenizer_dir("byte_bpe_50k.json"))
+    packed = packing.pack_documents(documents(spark, ["one", "two three", "four five six seven"]).coalesce(1), vocab, capacity=16)
+    assert sorted((r.doc_id, r.piece, r.start) for r in packed.collect()) == [(0, 0, 0), (1, 0, 0), (2, 0, 0)]
