@@ -8,13 +8,12 @@ weight. A process ends once it has passed the last register's value, so few
 points are drawn. Two documents agree on a register with a probability equal
 to their weighted Jaccard similarity.
 
-Documents that share a band of registers meet in rounds. In each, every band
-names a hub from a group that had none there yet, and the members of other
-groups are compared with it exactly. The groups that this links are one in the
-next round. So a document is compared once per band and round, however many
-share the band, and the rounds end when one of them links nothing. In a round
-ahead of these, every document meets the hub of its largest band only, which
-unites most of a large group at the cost of one comparison each.
+Documents that share a band of registers may be similar. Most are united by
+comparing them with a hub: first every document meets the hub of its largest
+band, then the hubs of all its bands. What hubs leave apart is compared in
+full: every two documents that share a band and are in different groups. For
+that, tasks hold a block or two of a band's members at a time, and pass on only
+the pairs whose registers are alike enough.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -36,10 +36,11 @@ SHINGLE = 5
 BANDS = 32
 ROWS = 6
 REGISTERS = BANDS * ROWS
-# Documents as similar as SIMILARITY differ in more than this many four-bit registers with a probability of 0.002.
-FAR = 52
+# Documents as similar as SIMILARITY differ in more than this many four-bit registers with a probability of 0.0001.
+FAR = 56
 BLOCK_CHARS = 4 << 20  # text handled at a time, which bounds a task's memory
 KNOWN_WORDS = 2_000_000
+BLOCK_MEMBERS = 512  # members of a band that meet the same number of others at a time
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -177,18 +178,74 @@ def _near(a: str, b: str) -> Column:
     return differ <= FAR
 
 
-def _links(pairs: DataFrame, signed: DataFrame, documents: DataFrame, threshold: float, tables: Scratch) -> DataFrame:
+def _side(df: DataFrame, column: str, a: str, b: str) -> DataFrame:
+    return df.select(F.col("doc_id").alias(a), F.col(column).alias(b))
+
+
+def _maybe_near(pairs: DataFrame, signed: DataFrame, tables: Scratch) -> DataFrame:
+    """The pairs (a, b) whose registers are alike enough."""
+    pairs = tables.save(pairs.distinct(), "near_pairs")
+    pairs = pairs.join(_side(signed, "bits", "a", "x"), "a").join(_side(signed, "bits", "b", "y"), "b")
+    return pairs.where(_near("x", "y")).select("a", "b")
+
+
+def _links(pairs: DataFrame, documents: DataFrame, threshold: float, tables: Scratch) -> DataFrame:
     """The pairs (a, b) that are similar enough, compared exactly over whole texts."""
-    side = lambda df, column, a, b: df.select(F.col("doc_id").alias(a), F.col(column).alias(b))
     pairs = tables.save(pairs.distinct(), "near_pairs")
-    pairs = pairs.join(side(signed, "bits", "a", "x"), "a").join(side(signed, "bits", "b", "y"), "b").where(_near("x", "y"))
-    pairs = tables.save(pairs.select("a", "b"), "near_pairs")
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = tables.save(documents.join(wanted, "doc_id", "left_semi").mapInPandas(_elements, "doc_id long, elements binary"), "near_sets")
-    compared = pairs.join(side(sets, "elements", "a", "x"), "a").join(side(sets, "elements", "b", "y"), "b")
+    compared = pairs.join(_side(sets, "elements", "a", "x"), "a").join(_side(sets, "elements", "b", "y"), "b")
     return tables.save(compared.where(similarity("x", "y") >= threshold).select("a", "b"), "near_links")
 
 
+def _placed(members: DataFrame, links: DataFrame, tables: Scratch) -> DataFrame:
+    """The members of bands with the group that the links so far put them in."""
+    groups = tables.save(components(links), "near_groups").toDF("doc_id", "group")
+    placed = members.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+    return tables.save(placed, "near_placed")
+
+
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of each row's members that are in different groups and may be similar enough.
+
+    A row holds one block of members, or two (told apart by ``first``) of which
+    each member meets those of the other.
+    """
+    for batch in batches:
+        for two, cell in zip(batch.column("two").to_pylist(), batch.column("members")):
+            doc_id, group, first, bits = cell.values.flatten()
+            doc_id, group, first = (x.to_numpy(zero_copy_only=False) for x in (doc_id, group, first))
+            bits = bits.flatten().to_numpy().view(np.uint64).reshape(len(doc_id), -1)
+            left, right = (np.flatnonzero(first), np.flatnonzero(~first)) if two else (np.arange(len(doc_id)),) * 2
+            differ = np.zeros((len(left), len(right)), np.int64)
+            for word in bits.T:
+                x = word[left][:, None] ^ word[right]
+                x |= x >> np.uint64(1)
+                x |= x >> np.uint64(2)
+                differ += np.bitwise_count(x & np.uint64(0x1111111111111111))
+            i, j = np.nonzero((differ <= FAR) & (group[left][:, None] != group[right]))
+            a, b = doc_id[left[i]], doc_id[right[j]]
+            once = slice(None) if two else a < b
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)[once]), pa.array(np.maximum(a, b)[once])], ["a", "b"])
+
+
+def _pairs_apart(placed: DataFrame, signed: DataFrame, tables: Scratch) -> DataFrame:
+    """All pairs (a, b) that share a band, are in different groups and may be similar enough.
+
+    The members of a large band are dealt into blocks, and every two blocks
+    meet in a row of their own, so no task holds a whole band.
+    """
+    mixed = placed.groupBy("band").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
+    mixed = mixed.where("low < high").select("band", F.ceil(F.col("n") / BLOCK_MEMBERS).alias("blocks"))
+    dealt = placed.select("band", "doc_id", "group").join(mixed, "band").join(signed.select("doc_id", "bits"), "doc_id")
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    member = F.struct("doc_id", "group", (F.col("own") < F.col("other")).alias("first"), "bits")
+    cells = dealt.groupBy("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    cells = cells.agg(F.collect_list(member).alias("members")).select((F.col("low") < F.col("high")).alias("two"), "members")
+    return tables.save(cells.mapInArrow(_alike, "a long, b long"), "near_apart")
+
+
 def near_copies(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """Group documents that are near copies of each other, directly or through others.
 
@@ -214,28 +271,18 @@ def near_copies(documents: DataFrame, threshold: float = SIMILARITY) -> DataFram
     members = members.join(met, "doc_id").select("band", "doc_id", "met", (F.col("band") == F.col("largest.band")).alias("home"))
     members = tables.save(members, "near_members")
 
-    links, hubs, at_home = copies.toDF("a", "b"), None, True
-    while True:
-        groups = save(components(links), "near_groups").toDF("doc_id", "group")
-        placed = members.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
-        placed = tables.save(placed, "near_placed")
-        free = placed
-        if hubs is not None:
-            had = placed.join(hubs, ["band", "doc_id"], "left_semi").select("band", "group").distinct()
-            free = placed.join(had, ["band", "group"], "left_anti")
+    links = copies.toDF("a", "b")
+    for at_home in (True, False):
+        placed = _placed(members, links, tables)
         best = F.max(F.struct("met", (-F.col("doc_id")).alias("id"), "group")).alias("best")
-        chosen = free.groupBy("band").agg(best).select("band", (-F.col("best.id")).alias("hub"), F.col("best.group").alias("hub_group"))
-        chosen = tables.save(chosen, "near_hubs")
-        met = (placed.where("home") if at_home else placed).join(chosen, "band").where(F.col("group") != F.col("hub_group"))
+        hubs = placed.groupBy("band").agg(best).select("band", (-F.col("best.id")).alias("hub"), F.col("best.group").alias("hub_group"))
+        hubs = tables.save(hubs, "near_hubs")
+        met = (placed.where("home") if at_home else placed).join(hubs, "band").where(F.col("group") != F.col("hub_group"))
         met = met.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
-        found = _links(met, signed, documents, threshold, tables)
-        if found.isEmpty() and not at_home:
-            break
-        links = links.union(found)
-        if not at_home:
-            chosen = chosen.select("band", F.col("hub").alias("doc_id"))
-            hubs = chosen if hubs is None else hubs.union(chosen)
-        at_home = False
+        links = links.union(_links(_maybe_near(met, signed, tables), documents, threshold, tables))
+    apart = _pairs_apart(_placed(members, links, tables), signed, tables)
+    links = links.union(_links(apart, documents, threshold, tables))
+    groups = save(components(links), "near_groups").toDF("doc_id", "group")
     tables.clear()
     joined = keys.select("doc_id").join(groups, "doc_id", "left")
     group = F.coalesce("group", "doc_id")

@@ -46,3 +46,19 @@ def test_no_near_copies_and_no_rows(spark):
     rows = near_copies.near_copies(documents).collect()
     assert sorted((r.doc_id, r.group_id, r.kept) for r in rows) == [(i, i, True) for i in (1, 2, 3)]
     assert near_copies.near_copies(documents.limit(0)).count() == 0
+
+
+def test_near_copies_unlike_their_hub(spark, monkeypatch):
+    """All documents share all bands, and the first, the hub of every band, is like none of the others."""
+    sign = near_copies._sign
+
+    def in_all_bands(batches):
+        for part in sign(batches):
+            yield part.assign(bands=[list(range(near_copies.BANDS))] * len(part))
+
+    monkeypatch.setattr(near_copies, "_sign", in_all_bands)
+    monkeypatch.setattr(near_copies, "BLOCK_MEMBERS", 3)
+    texts = [" ".join(f"t{i // 2}w{j}" for j in range(60)) + f" end{i}" for i in range(1, 12)]
+    documents = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string")
+    got = {r.doc_id: r.group_id for r in near_copies.near_copies(documents).collect()}
+    assert got == {i: max(1, i - i % 2) for i in range(1, 12)}
