@@ -8,6 +8,8 @@ the job instead of wrapping, whatever the session's ANSI setting.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +29,8 @@ def _null(name: str) -> Column:
     return F.lit(None).cast(KPI_METRICS[name].dataType).alias(name)
 
 
-def genre_kpi_rows(genre_kpis: DataFrame, duration_unit: str = "ms") -> DataFrame:
-    """Genre KPIs as warehouse rows tagged ``genre``.
+def genre_kpi_rows(genre_kpis: DataFrame, duration_unit: str = "ms", keep: Sequence[str] = ()) -> DataFrame:
+    """Genre KPIs as warehouse rows tagged ``genre``, followed by the columns in ``keep``.
 
     The warehouse column is named avg_track_duration_sec, but the loaded
     value has always been the mean in milliseconds; that stays the default.
@@ -50,11 +52,12 @@ def genre_kpi_rows(genre_kpis: DataFrame, duration_unit: str = "ms") -> DataFram
         _null("top_artists"),
         _null("track_diversity_index"),
         F.lit("genre").alias("kpi_type"),
+        *keep,
     )
 
 
-def hourly_kpi_rows(hourly_kpis: DataFrame) -> DataFrame:
-    """Hourly KPIs as warehouse rows tagged ``hourly``; hour becomes stream_hour."""
+def hourly_kpi_rows(hourly_kpis: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Hourly KPIs as warehouse rows tagged ``hourly``, followed by the columns in ``keep``; hour becomes stream_hour."""
     return hourly_kpis.select(
         _null("track_genre"),
         _null("listen_count"),
@@ -66,6 +69,7 @@ def hourly_kpi_rows(hourly_kpis: DataFrame) -> DataFrame:
         F.col("top_artists").cast("string").alias("top_artists"),
         F.col("track_diversity_index").cast("double").alias("track_diversity_index"),
         F.lit("hourly").alias("kpi_type"),
+        *keep,
     )
 
 

@@ -153,6 +153,13 @@ def hourly_kpis(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFra
     ).orderBy("hour")
 
 
+def hourly_kpis_by(plays: DataFrame, songs: DataFrame, users: DataFrame, key: str) -> DataFrame:
+    """Hourly KPIs per value of ``key``, a column of ``plays``, and hour of day."""
+    keys = [key, "hour"]
+    base = hour_base(_timed(plays, "hour"), songs, users, keys)
+    return hour_rollup(base, keys).select(*keys, "unique_listeners", "top_artists", "track_diversity_index")
+
+
 def unique_listeners(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
     """Per hour of day, the number of distinct listeners. Ordered by hour."""
     listeners = weighted_rows(_timed(plays, "hour"), songs, users, ["hour"]).select("hour", "user_id").distinct()

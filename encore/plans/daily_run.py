@@ -11,14 +11,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.functions.paths import is_play_file
 from encore.operators import warehouse, weighted
 from encore.plans.loads import create_run_table, load_kpi_rows
-from encore.sources.landing import landing_manifest
-from encore.streaming.landing import load_hidden_files, parse_batch, play_line_stream, start_batches, write_partition
+from encore.sinks.files import overwrite_partitions
+from encore.sources.landing import is_hidden, landing_manifest
+from encore.streaming.landing import load_hidden_files, parse_batch, play_line_stream, start_batches
+
+# Batches of an incremental load that are computed together.
+BATCHES_AT_ONCE = 1000
 
 
 @dataclass
@@ -94,6 +99,13 @@ def daily_kpi_run(
     return spark.read.schema(schemas.KPI_METRICS).parquet(*runs)
 
 
+def number_batches(files: DataFrame, first: int, files_per_batch: int) -> DataFrame:
+    """The batch of each file (source_file, modified_at): source_file and batch_id, from ``first`` on, oldest files first."""
+    place = F.row_number().over(Window.orderBy("modified_at", "source_file")) - 1
+    number = F.least(F.floor(place / files_per_batch), F.lit(BATCHES_AT_ONCE - 1))
+    return files.select("source_file", (number + first).alias("batch_id"))
+
+
 def incremental_kpi_load(
     spark: SparkSession,
     bucket: str,
@@ -104,14 +116,41 @@ def incremental_kpi_load(
     files_per_batch: int | None = None,
 ) -> None:
     """Keep loading KPI rows for each batch of newly arrived play files,
-    keyed by batch id (a replayed batch replaces its own rows)."""
+    keyed by batch id (a replayed batch replaces its own rows).
 
-    staged_plays = f"{checkpoint_path}/plays"
+    A batch holds ``files_per_batch`` files, or all that are new. Up to
+    BATCHES_AT_ONCE batches are read and computed together, so a backlog of
+    many files doesn't meet the catalogue and the users once per batch. Ids
+    grow with the age of the files, but may leave gaps between runs.
+    """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        plays = stage(parse_batch(batch), f"{staged_plays}/run_id={batch_id}")
-        write_partition(kpi_rows(plays, songs, users), table_path, batch_id)
+    staged_plays = f"{checkpoint_path}/plays"
 
-    load_hidden_files(spark, bucket, handle, f"{checkpoint_path}/source")
-    lines = play_line_stream(spark, bucket, max_files_per_trigger=files_per_batch)
-    start_batches(lines, handle, f"{checkpoint_path}/source").awaitTermination()
+    def load(plays: DataFrame, run: int) -> None:
+        plays = stage(plays, f"{staged_plays}/run_id={run}")
+        genres = warehouse.genre_kpi_rows(weighted.genre_kpis_by(plays, songs, users, "batch_id"), keep=["batch_id"])
+        hours = warehouse.hourly_kpi_rows(weighted.hourly_kpis_by(plays, songs, users, "batch_id"), keep=["batch_id"])
+        overwrite_partitions(genres.unionByName(hours).repartition("batch_id"), table_path, "batch_id")
+
+    def load_one(batch: DataFrame, batch_id: int) -> None:
+        load(parse_batch(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+
+    def load_many(batch: DataFrame, run: int) -> None:
+        # A repeated run finds its files numbered, and so replaces its own rows.
+        schema, path = "source_file STRING, batch_id BIGINT, run BIGINT", f"{checkpoint_path}/batches"
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+        known = spark.read.schema(schema).parquet(path)
+        if known.where(F.col("run") == run).isEmpty():
+            # Empty files have no lines, but count as files of a batch.
+            empty = landing_manifest(spark, bucket).where(is_play_file("path") & ~is_hidden("path") & (F.col("length") == 0))
+            empty = empty.select(F.col("path").alias("source_file"), F.date_trunc("millisecond", "modification_time"))
+            files = batch.select("path", "modified_at").distinct().union(empty.join(known, "source_file", "left_anti"))
+            numbers = number_batches(files.toDF("source_file", "modified_at"), run * BATCHES_AT_ONCE, files_per_batch)
+            numbers.withColumn("run", F.lit(run).cast("bigint")).write.mode("append").parquet(path)
+        numbers = spark.read.schema(schema).parquet(path).where(F.col("run") == run)
+        load(parse_batch(batch).join(numbers.drop("run"), "source_file"), run)
+
+    load_hidden_files(spark, bucket, load_one, f"{checkpoint_path}/source")
+    files = files_per_batch and files_per_batch * BATCHES_AT_ONCE
+    lines = play_line_stream(spark, bucket, max_files_per_trigger=files)
+    start_batches(lines, load_many if files else load_one, f"{checkpoint_path}/source").awaitTermination()

@@ -50,15 +50,17 @@ def play_line_stream(
     archive_dir: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Lines of newly arrived play files as a stream (path, block_start, text),
-    oldest files first."""
+    """Lines of newly arrived play files as a stream (path, block_start, text,
+    modified_at), oldest files first."""
     reader = spark.readStream.format("text").option("latestFirst", "false").option("maxFileAge", NEVER)
     reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    return reader.load(f"{bucket.rstrip('/')}/{PLAY_FOLDER}").select(*raw_line_columns(bucket))
+    return reader.load(f"{bucket.rstrip('/')}/{PLAY_FOLDER}").select(
+        *raw_line_columns(bucket), F.col("_metadata.file_modification_time").alias("modified_at")
+    )
 
 
 def parse_batch(batch: DataFrame) -> DataFrame:

@@ -69,3 +69,18 @@ def test_streams_read_tables_in_any_number_of_parts(spark, small_dir, tmp_path,
     want = key(genre_kpis(spark, small_dir))
     assert key(streaming_reports.streaming_genre_kpis(spark, str(tmp_path))) == want
     assert key(streaming_reports.streaming_genre_kpis(spark, small_dir)) == want
+
+
+def test_a_backlog_of_files_is_loaded_in_few_rounds(spark, tmp_path):
+    songs = spark.createDataFrame([(1, "t", "a", "pop", 1, 1)], "id long, track_id string, artists string, track_genre string, duration_ms long, popularity long")
+    users = spark.createDataFrame([(i,) for i in range(7)], "user_id long")
+    for i in range(7):  # the file of user 6 is the oldest
+        put(tmp_path / "bucket/landing/plays", f"2024-06-01/plays-{i}.csv", HEADER + f"{i},t,2024-06-01 1{i}:00:00\n", days_old=i)
+    put(tmp_path / "bucket/landing/plays", "2024-06-01/empty.csv", "", days_old=2.5)
+    table, state = str(tmp_path / "kpis"), str(tmp_path / "state")
+    daily_run.incremental_kpi_load(spark, str(tmp_path / "bucket"), songs, users, table, state, files_per_batch=2)
+    rows = spark.read.parquet(table).collect()
+    hours = sorted((r.batch_id, r.stream_hour) for r in rows if r.kpi_type == "hourly")
+    assert hours == [(0, 15), (0, 16), (1, 13), (1, 14), (2, 12), (3, 10), (3, 11)]
+    assert sorted((r.batch_id, r.listen_count) for r in rows if r.kpi_type == "genre") == [(0, 2), (1, 2), (2, 1), (3, 2)]
+    assert len([f for f in os.listdir(f"{state}/source/commits") if f.isdigit()]) == 1
