@@ -112,3 +112,16 @@ def test_large_audiences_are_estimated_closely(spark):
     row = audience.genre_audience_overlap(summaries, date(2024, 6, 1), date(2024, 6, 30)).first()
     assert row.listeners_a == pytest.approx(80_000, rel=0.05) and row.listeners_b == pytest.approx(60_000, rel=0.05)
     assert row.shared_listeners == pytest.approx(20_000, abs=0.05 * 120_000)
+
+
+def test_followers_of_played_tracks_are_not_moved_one_by_one(spark, monkeypatch):
+    start = [DAY + timedelta(days=d) for d in range(20)]
+    rows = [(u, f"t{(u * 7 + d * d + i) % 40}", start[d] + timedelta(minutes=i)) for u in range(12) for d in range(u % 5 + 1) for i in range(3)]
+    timed = recommend.timed_plays(plays(spark, rows))
+    whole = {(r.user_id, r["rank"]): r.track_id for r in recommend.recommend(timed)[0].collect()}
+    monkeypatch.setattr(recommend, "SLICE", 2)
+    suggested = recommend.recommend(timed)[0]
+    assert {(r.user_id, r["rank"]): r.track_id for r in suggested.collect()} == whole and len(whole) == 120
+    # What follows the exploded followers in the plan moves the best of each slice, and no more.
+    above = suggested._jdf.queryExecution().optimizedPlan().toString().split("explode(arrays_zip")[0]
+    assert above.count("Aggregate") == 1 and above.count("Join") == 1 and "RepartitionByExpression" not in above
