@@ -9,7 +9,6 @@ all languages. Whole texts are scored; each task scores a distinct word once.
 from __future__ import annotations
 
 import re
-import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,12 +30,22 @@ UNKNOWN = 1e-5  # probability of a character that no sample holds
 DECISIVE = 20  # characters' worth of evidence behind the score
 BLOCK_CHARS = 4 << 20  # text scored at a time, which bounds a task's memory
 KNOWN_WORDS = 2_000_000
-# Runs of letters: word characters but for digits and other numerals, such as fractions.
-NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
-LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]+")
+# Runs of word characters; those that are no letters are digits, other numerals such as fractions, and underscores.
+WORD = re.compile(r"\w+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
+def letter_runs(text: str) -> list[str]:
+    """The runs of letters in a text, in order."""
+    runs = []
+    for word in WORD.findall(text):
+        if word.isalpha():
+            runs.append(word)
+        else:
+            runs += "".join(c if c.isalpha() else " " for c in word).split()
+    return runs
+
+
 @dataclass(frozen=True)
 class LanguageModels:
     """Scores per n-gram and language, and bounds on the cross-entropy of accepted texts."""
@@ -121,7 +130,7 @@ def _count_grams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     words: dict[str, Counter] = defaultdict(Counter)
     for frame in frames:
         for lang, text in zip(frame["lang"], frame["text"]):
-            words[lang].update(LETTERS.findall(text.lower()))
+            words[lang].update(letter_runs(text.lower()))
     for lang, counter in words.items():
         grams: Counter = Counter()
         for word, n in counter.items():
@@ -201,7 +210,7 @@ class _Scorer:
         if len(self.numbers) > KNOWN_WORDS:
             self.forget()
         out = []
-        codes = [np.fromiter(map(self.numbers.__getitem__, LETTERS.findall((t or "").lower())), np.int64) for t in texts]
+        codes = [np.fromiter(map(self.numbers.__getitem__, letter_runs((t or "").lower())), np.int64) for t in texts]
         if len(self.numbers) > len(self.scores):
             new = list(self.numbers)[len(self.scores) :]
             self.scores = np.concatenate([self.scores, self.models.word_scores(new)])

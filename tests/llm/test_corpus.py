@@ -7,9 +7,11 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
 import os
 import random
 import re
+import timeit
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -214,6 +216,15 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert all(r.lang_pred == (r.lang or "und") and r.accepted == (r.lang is not None) for r in got)
 
 
+def test_letter_runs_are_found_about_as_fast_as_words():
+    text = "one2two _three_ \u4e00\u4e8c \u00bd cup\u0e01\u0e31 na\u00efve x\u00b2y " * 2000  # made up for the test
+    runs = ["".join(run) for letters, run in itertools.groupby(text, str.isalpha) if letters]
+    assert language.letter_runs(text) == runs
+    plain = "words of letters alone, " * 20_000
+    least = [min(timeit.repeat(lambda: find(plain), number=1, repeat=5)) for find in (language.letter_runs, re.compile(r"\w+").findall)]
+    assert least[0] < 8 * least[1]
+
+
 def test_texts_unlike_all_languages_are_rejected(spark):
     """Also where a language has a single document, which sets no bound of its own."""
     rng = random.Random(9)
