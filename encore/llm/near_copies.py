@@ -38,7 +38,7 @@ ROWS = 6
 REGISTERS = BANDS * ROWS
 # Documents as similar as SIMILARITY differ in more than this many four-bit registers with a probability of 0.0001.
 FAR = 56
-BLOCK_CHARS = 4 << 20  # text handled at a time, which bounds a task's memory
+BLOCK_CHARS = 1 << 20  # text handled at a time, which bounds a task's memory
 KNOWN_WORDS = 2_000_000
 BLOCK_MEMBERS = 512  # members of a band that meet the same number of others at a time
 
