@@ -12,14 +12,14 @@ Documents that share a band of registers may be similar. Most are united by
 comparing them with a hub: first every document meets the hub of its largest
 band, then the hubs of all its bands. What hubs leave apart is compared in
 full: every two documents that share a band and are in different groups. For
-that, tasks hold a block or two of a band's members at a time, and pass on only
-the pairs whose registers are alike enough.
+that, tasks hold a block or two of members at a time. They pass on only as many
+pairs as it takes to connect the members that are alike, never all pairs.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -41,6 +41,7 @@ FAR = 56
 BLOCK_CHARS = 1 << 20  # text handled at a time, which bounds a task's memory
 KNOWN_WORDS = 2_000_000
 BLOCK_MEMBERS = 512  # members of a band that meet the same number of others at a time
+BLOCK_BYTES = 16 << 20  # elements in such a block, about
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -205,45 +206,114 @@ def _placed(members: DataFrame, links: DataFrame, tables: Scratch) -> DataFrame:
     return tables.save(placed, "near_placed")
 
 
-def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs of each row's members that are in different groups and may be similar enough.
+def _unlike(bits: np.ndarray, group: np.ndarray, first: np.ndarray, two: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The members to compare, left and right, and which of these pairs may be similar enough and are in different groups.
 
-    A row holds one block of members, or two (told apart by ``first``) of which
-    each member meets those of the other.
+    With ``two`` blocks, told apart by ``first``, the members of one meet those of the other.
     """
-    for batch in batches:
-        for two, cell in zip(batch.column("two").to_pylist(), batch.column("members")):
-            doc_id, group, first, bits = cell.values.flatten()
-            doc_id, group, first = (x.to_numpy(zero_copy_only=False) for x in (doc_id, group, first))
-            bits = bits.flatten().to_numpy().view(np.uint64).reshape(len(doc_id), -1)
-            left, right = (np.flatnonzero(first), np.flatnonzero(~first)) if two else (np.arange(len(doc_id)),) * 2
-            differ = np.zeros((len(left), len(right)), np.int64)
-            for word in bits.T:
-                x = word[left][:, None] ^ word[right]
-                x |= x >> np.uint64(1)
-                x |= x >> np.uint64(2)
-                differ += np.bitwise_count(x & np.uint64(0x1111111111111111))
-            i, j = np.nonzero((differ <= FAR) & (group[left][:, None] != group[right]))
-            a, b = doc_id[left[i]], doc_id[right[j]]
-            once = slice(None) if two else a < b
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)[once]), pa.array(np.maximum(a, b)[once])], ["a", "b"])
-
-
-def _pairs_apart(placed: DataFrame, signed: DataFrame, tables: Scratch) -> DataFrame:
-    """All pairs (a, b) that share a band, are in different groups and may be similar enough.
-
-    The members of a large band are dealt into blocks, and every two blocks
-    meet in a row of their own, so no task holds a whole band.
+    left, right = (np.flatnonzero(first), np.flatnonzero(~first)) if two else (np.arange(len(bits)),) * 2
+    differ = np.zeros((len(left), len(right)), np.uint8)
+    for word in bits.T:
+        x = word[left][:, None] ^ word[right]
+        x |= x >> np.uint64(1)
+        x |= x >> np.uint64(2)
+        differ += np.bitwise_count(x & np.uint64(0x1111111111111111))
+    return left, right, (differ <= FAR) & (group[left][:, None] != group[right])
+
+
+def _forest(left: np.ndarray, right: np.ndarray, linked: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fewer than ``n`` of the linked pairs, which connect the same members as all of them."""
+    near = np.zeros((n, n), bool)
+    near[np.ix_(left, right)] = linked
+    near |= near.T
+    fresh, a, b = near.any(1), [], []
+    while fresh.any():
+        start = int(fresh.argmax())
+        fresh[start], reached = False, [start]
+        while reached:
+            i = reached.pop()
+            others = np.flatnonzero(near[i] & fresh)
+            fresh[others] = False
+            a.append(np.full(len(others), i))
+            b.append(others)
+            reached += others.tolist()
+    return np.concatenate(a), np.concatenate(b)
+
+
+def _similar(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, wanted: np.ndarray, threshold: float) -> np.ndarray:
+    """Which of the wanted pairs are similar enough, by their whole sets of elements."""
+    sizes = np.array([len(s) for s in sets])
+    distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    codes = np.split(codes, np.cumsum(sizes)[:-1])
+    linked, mark = np.zeros_like(wanted), np.zeros(len(distinct), np.int64)
+    others = np.concatenate([codes[j] for j in right])
+    starts = np.cumsum(sizes[right]) - sizes[right]
+    for row in np.flatnonzero(wanted.any(1)):
+        mark[codes[left[row]]] = 1
+        both = np.add.reduceat(mark[others], starts)
+        linked[row] = wanted[row] & (both / (sizes[left[row]] + sizes[right] - both) >= threshold)
+        mark[codes[left[row]]] = 0
+    return linked
+
+
+def _connecting(threshold: float | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function of rows of members that returns pairs (a, b) which connect those that may be similar enough.
+
+    With a threshold, members have elements, and only pairs that are in fact similar enough connect.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for two, cell in zip(batch.column("two").to_pylist(), batch.column("members")):
+                doc_id, group, first, bits, *elements = cell.values.flatten()
+                doc_id, group, first = (x.to_numpy(zero_copy_only=False) for x in (doc_id, group, first))
+                bits = bits.flatten().to_numpy().view(np.uint64).reshape(len(doc_id), -1)
+                left, right, linked = _unlike(bits, group, first, two)
+                if threshold is not None and linked.any():
+                    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in elements[0]]
+                    linked = _similar(sets, left, right, linked, threshold)
+                if linked.any():
+                    a, b = _forest(left, right, linked, len(doc_id))
+                    yield pa.RecordBatch.from_arrays([pa.array(doc_id[a]), pa.array(doc_id[b])], ["a", "b"])
+
+    return run
+
+
+def _cells(members: DataFrame, key: str, *columns: str) -> DataFrame:
+    """The members of each key in rows of one or two blocks, such that every two members meet in a row.
+
+    ``members`` needs the key, the number of its blocks, doc_id, group, bits and ``columns``. No task holds
+    all members of a large key.
     """
+    dealt = members.withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    member = F.struct("doc_id", "group", (F.col("own") < F.col("other")).alias("first"), "bits", *columns)
+    cells = dealt.groupBy(key, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    return cells.agg(F.collect_list(member).alias("members")).select((F.col("low") < F.col("high")).alias("two"), "members")
+
+
+def _links_apart(placed: DataFrame, signed: DataFrame, documents: DataFrame, threshold: float, tables: Scratch) -> DataFrame:
+    """Links (a, b) that connect all similar documents which share a band and are in different groups.
+
+    Documents whose registers are alike in a band, directly or through others,
+    form a family. Whole texts are compared within families, so each text
+    travels once per block of its family and not once per pair.
+    """
+    bits = signed.select("doc_id", "bits")
     mixed = placed.groupBy("band").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
     mixed = mixed.where("low < high").select("band", F.ceil(F.col("n") / BLOCK_MEMBERS).alias("blocks"))
-    dealt = placed.select("band", "doc_id", "group").join(mixed, "band").join(signed.select("doc_id", "bits"), "doc_id")
-    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    member = F.struct("doc_id", "group", (F.col("own") < F.col("other")).alias("first"), "bits")
-    cells = dealt.groupBy("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    cells = cells.agg(F.collect_list(member).alias("members")).select((F.col("low") < F.col("high")).alias("two"), "members")
-    return tables.save(cells.mapInArrow(_alike, "a long, b long"), "near_apart")
+    members = placed.select("band", "doc_id", "group").join(mixed, "band").join(bits, "doc_id")
+    alike = tables.save(_cells(members, "band").mapInArrow(_connecting(), "a long, b long"), "near_apart")
+
+    others = tables.save(components(alike), "near_components").toDF("doc_id", "family")
+    families = tables.save(others.union(others.select("family", "family").distinct()), "near_families")
+    sets = documents.join(families, "doc_id", "left_semi").mapInPandas(_elements, "doc_id long, elements binary")
+    sets = tables.save(sets, "near_sets")
+    members = families.join(placed.select("doc_id", "group").distinct(), "doc_id").join(bits, "doc_id").join(sets, "doc_id")
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_MEMBERS), F.ceil(F.sum(F.length("elements")) / BLOCK_BYTES))
+    sizes = families.join(sets, "doc_id").groupBy("family").agg(blocks.alias("blocks"))
+    cells = _cells(members.join(sizes, "family"), "family", "elements")
+    return tables.save(cells.mapInArrow(_connecting(threshold), "a long, b long"), "near_links")
 
 
 def near_copies(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
@@ -280,8 +350,7 @@ def near_copies(documents: DataFrame, threshold: float = SIMILARITY) -> DataFram
         met = (placed.where("home") if at_home else placed).join(hubs, "band").where(F.col("group") != F.col("hub_group"))
         met = met.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
         links = links.union(_links(_maybe_near(met, signed, tables), documents, threshold, tables))
-    apart = _pairs_apart(_placed(members, links, tables), signed, tables)
-    links = links.union(_links(apart, documents, threshold, tables))
+    links = links.union(_links_apart(_placed(members, links, tables), signed, documents, threshold, tables))
     groups = save(components(links), "near_groups").toDF("doc_id", "group")
     tables.clear()
     joined = keys.select("doc_id").join(groups, "doc_id", "left")

@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
 from encore.llm import near_copies
 
 
@@ -62,3 +65,25 @@ def test_near_copies_unlike_their_hub(spark, monkeypatch):
     documents = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string")
     got = {r.doc_id: r.group_id for r in near_copies.near_copies(documents).collect()}
     assert got == {i: max(1, i - i % 2) for i in range(1, 12)}
+
+
+def test_alike_members_are_connected_without_all_pairs():
+    n = 40
+    bits = [[7] * (near_copies.REGISTERS // 16)] * n
+    members = [{"doc_id": i, "group": i, "first": i % 2 == 0, "bits": b} for i, b in enumerate(bits)]
+    whole = [[m | {"elements": np.arange(9 + i // 20 * 9, dtype=np.uint64).tobytes()} for i, m in enumerate(members)]]
+    member = pa.struct([("doc_id", pa.int64()), ("group", pa.int64()), ("first", pa.bool_()), ("bits", pa.list_(pa.int64()))])
+    with_elements = pa.struct([*member, ("elements", pa.binary())])
+    for threshold, cells, links in (
+        (None, pa.array([members], pa.list_(member)), n - 1),
+        (0.8, pa.array(whole, pa.list_(with_elements)), n - 2),
+    ):
+        for two in (False, True):
+            batch = pa.RecordBatch.from_arrays([pa.array([two]), cells], ["two", "members"])
+            pairs = [p for out in near_copies._connecting(threshold)(iter([batch])) for p in out.to_pylist()]
+            assert len(pairs) == links
+            group = list(range(n))
+            for pair in pairs:
+                old, new = group[pair["a"]], group[pair["b"]]
+                group = [new if g == old else g for g in group]
+            assert len(set(group)) == n - links
